@@ -18,9 +18,6 @@ ISO_INSTANT_PATTERN = (
     r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
 
-# A time given to the minute gets ':00' seconds so the cast accepts a zone after it.
-_MINUTE_ONLY = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?=Z|[+-]|$)"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,19 +37,25 @@ def parse_instant(text: Column | str, zone: str = "UTC") -> Column:
     Outer spaces are ignored.  Text with 'Z' or an offset is read with that
     offset; text without one is wall-clock time in ``zone``.  Impossible dates
     and anything outside the accepted spellings give NULL, never an error.
+
+    Valid text is rewritten as 'yyyy-MM-dd HH:mm:ss[.f]<zone>' - seconds added
+    to a time given to the minute, midnight to a bare date, ``zone`` to text
+    without one - and cast once, so the result never depends on the session
+    time zone.  One regular expression validates; the rest is plain string work.
     """
     s = F.trim(_col(text))
-    full = F.regexp_replace(s, _MINUTE_ONLY, "$1 $2:00")
-    has_zone = (F.length(s) > 10) & (s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-"))
-    with_zone = full.try_cast("timestamp")
-    wall = full.try_cast("timestamp_ntz")
-    if not _is_utc(zone):
-        wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
-    without_zone = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall))
-    return F.when(
-        s.rlike(ISO_INSTANT_PATTERN),
-        F.when(has_zone, with_zone).otherwise(without_zone),
+    spaced = F.translate(s, "T", " ")
+    n = F.length(s)
+    minute_only = (n >= 16) & (F.substring(s, 17, 1) != F.lit(":"))
+    with_time = (
+        F.when(n == 10, F.concat(spaced, F.lit(" 00:00:00")))
+        .when(minute_only, F.concat(F.substring(spaced, 1, 16), F.lit(":00"), F.substring(spaced, 17, 16)))
+        .otherwise(spaced)
     )
+    has_zone = (n > 10) & (s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-"))
+    suffix = F.lit("Z") if _is_utc(zone) else F.lit(" " + zone)
+    canonical = F.when(has_zone, with_time).otherwise(F.concat(with_time, suffix))
+    return F.when(s.rlike(ISO_INSTANT_PATTERN), canonical.try_cast("timestamp"))
 
 
 def local_timestamp(instant: Column | str, zone: str = "UTC") -> Column:
