@@ -146,15 +146,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a frame reading it back.
+def materialize(df: DataFrame, fmt: str = "parquet") -> tuple[DataFrame, str]:
+    """Write ``df`` once under the checkpoint folder; return (frame reading it, folder).
 
     Used before overwriting a table the rows were computed from: the lineage
     is cut, so the overwrite no longer reads the files it replaces, and a lost
-    executor re-reads the checkpoint instead of recomputing.
+    executor re-reads the written copy instead of recomputing.  The caller
+    deletes the folder (see :func:`delete_path`) once the overwrite is done.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = run_scratch_path(spark, "materialized")
+    df.write.format(fmt).mode("errorifexists").save(folder)
+    return spark.read.format(fmt).schema(df.schema).load(folder), folder
 
 
 def run_scratch_path(spark: SparkSession, purpose: str) -> str:
