@@ -59,8 +59,7 @@ def read_landing_text(spark: SparkSession, data_path: str) -> DataFrame:
     return (
         spark.read.schema(f"value STRING, {ARRIVAL_FOLDER} DATE")
         .option("basePath", data_path)
-        .option("lineSep", "\n")
-        .text(_arrival_glob(data_path))
+        .text(_arrival_glob(data_path), lineSep="\n")
         .withColumnRenamed("value", "line")
     )
 
@@ -85,8 +84,7 @@ def read_landing_lines(spark: SparkSession, data_path: str) -> DataFrame:
     files = (
         spark.read.schema(f"value STRING, {ARRIVAL_FOLDER} DATE")
         .option("basePath", data_path)
-        .option("wholetext", "true")
-        .text(_arrival_glob(data_path))
+        .text(_arrival_glob(data_path), wholetext=True)
         .select(
             ARRIVAL_FOLDER,
             F.col("_metadata.file_name").alias("file"),
