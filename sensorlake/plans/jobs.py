@@ -76,8 +76,13 @@ def write_registry(registry: DataFrame, settings: LakeSettings) -> None:
 
 
 def write_raw_archive(raw: DataFrame, settings: LakeSettings) -> None:
-    """Replace the raw archive, refusing rows whose schema differs from the stored one."""
-    overwrite_keeping_schema(raw.select(*READING_COLUMNS), settings.path(settings.raw_table),
+    """Replace the raw archive, refusing rows whose schema differs from the stored one.
+
+    Extra columns are kept, not dropped, so that a reader change that adds or
+    retypes a field is caught here instead of silently changing the archive.
+    """
+    extra = [c for c in raw.columns if c not in READING_COLUMNS]
+    overwrite_keeping_schema(raw.select(*READING_COLUMNS, *extra), settings.path(settings.raw_table),
                              settings.table_format, [ARRIVAL])
 
 
