@@ -120,6 +120,49 @@ def classify_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str
     return r.withColumn("_status", status)
 
 
+def tag_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
+    """Raw readings with instant, status and a row id that tells identical copies apart.
+
+    The id is ``monotonically_increasing_id``: stable for a given file scan, so
+    every use of the tagged frame within one job sees the same ids.
+    """
+    return classify_readings(readings, max_lateness_days, zone).withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def survivors_with_ids(tagged: DataFrame) -> DataFrame:
+    """One row per on-time key: the cleansed reading plus the id of the row it came from.
+
+    Columns: the raw reading columns (timestamp as the instant) and ``_row_id``.
+    The survivor is the one :func:`cleanse_readings` keeps; the id only breaks
+    ties between copies with equal values.
+    """
+    cols = [c for c in tagged.columns if c not in (INSTANT, "_status", ROW_ID)]
+    order = [c for c in ("received", *MEASURES) if c in cols]
+    order += [c for c in cols if c not in order and c not in KEY] + [ROW_ID]
+    timely = tagged.filter(F.col("_status") == "on_time")
+    best = timely.groupBy(F.col("device"), F.col(INSTANT).alias("timestamp")).agg(
+        F.min(F.struct(*order)).alias("_best")
+    )
+    return best.select(*[F.col(c) if c in KEY else F.col("_best")[c].alias(c) for c in cols],
+                       F.col("_best")[ROW_ID].alias(ROW_ID))
+
+
+def rejected_given_survivors(tagged: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Rows of ``tagged`` that are not survivors, with reason, columns as in the input."""
+    out_cols = [c for c in tagged.columns if c not in (INSTANT, "_status", ROW_ID)]
+    dropped = tagged.filter(F.col("_status") != "on_time").select(*out_cols, F.col("_status").alias("reason"))
+    timely = tagged.filter(F.col("_status") == "on_time")
+    keep = survivors.select(F.col("device").alias("_k_device"), F.col("timestamp").alias("_k_instant"),
+                            F.col(ROW_ID).alias("_keep_id"))
+    cond = timely["device"].eqNullSafe(keep["_k_device"]) & (timely[INSTANT] == keep["_k_instant"])
+    duplicates = (
+        timely.join(keep, cond, "inner")
+        .filter(F.col(ROW_ID) != F.col("_keep_id"))
+        .select(*out_cols, F.lit("duplicate").alias("reason"))
+    )
+    return dropped.unionByName(duplicates)
+
+
 def rejected_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
     """Every raw reading that cleansing removes, with the reason.
 
@@ -133,27 +176,8 @@ def rejected_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str
     so a hot key is split across tasks by adaptive skew-join handling instead of
     being sorted whole in one task as a window would.
     """
-    classified = classify_readings(readings, max_lateness_days, zone).withColumn(
-        ROW_ID, F.monotonically_increasing_id()
-    )
-    out_cols = [c for c in readings.columns]
-
-    dropped = classified.filter(F.col("_status") != "on_time").select(
-        *out_cols, F.col("_status").alias("reason")
-    )
-
-    timely = classified.filter(F.col("_status") == "on_time")
-    order = [c for c in ("received", *MEASURES) if c in out_cols] + [ROW_ID]
-    survivors = timely.groupBy(F.col("device").alias("_k_device"), F.col(INSTANT).alias("_k_instant")).agg(
-        F.min(F.struct(*order))[ROW_ID].alias("_keep_id")
-    )
-    cond = timely["device"].eqNullSafe(survivors["_k_device"]) & (timely[INSTANT] == survivors["_k_instant"])
-    duplicates = (
-        timely.join(survivors, cond, "inner")
-        .filter(F.col(ROW_ID) != F.col("_keep_id"))
-        .select(*out_cols, F.lit("duplicate").alias("reason"))
-    )
-    return dropped.unionByName(duplicates)
+    tagged = tag_readings(readings, max_lateness_days, zone)
+    return rejected_given_survivors(tagged, survivors_with_ids(tagged))
 
 
 def conflicting_duplicates(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:

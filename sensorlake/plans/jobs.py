@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sensorlake.operators.averages import both_reports, monthly_weighted, reports_from_weighted
-from sensorlake.operators.cleanse import cleanse_readings, event_date, rejected_readings
+from sensorlake.operators.cleanse import (
+    cleanse_readings,
+    event_date,
+    rejected_given_survivors,
+    survivors_with_ids,
+    tag_readings,
+)
 from sensorlake.operators.landing import malformed_lines
 from sensorlake.schemas import (
     CLEANSED_READING_SCHEMA,
@@ -33,7 +39,13 @@ from sensorlake.schemas import (
 )
 from sensorlake.settings import LakeSettings
 from sensorlake.sources.landing import read_landing_lines, read_landing_readings, read_registry_csv
-from sensorlake.sources.lake import overwrite_keeping_schema, overwrite_table, read_table
+from sensorlake.sources.lake import (
+    delete_path,
+    materialize,
+    overwrite_keeping_schema,
+    overwrite_table,
+    read_table,
+)
 
 ARRIVAL = "received"
 
@@ -122,12 +134,25 @@ def archive_landing_readings(spark: SparkSession, data_path: str, settings: Lake
 
 
 def cleanse_archive(spark: SparkSession, settings: LakeSettings, quarantine: bool = True) -> DataFrame:
-    """Rebuild the cleansed table (and the quarantine) from the raw archive alone."""
+    """Rebuild the cleansed table (and the quarantine) from the raw archive alone.
+
+    With the quarantine, the dedup aggregate runs once: its survivors, tagged
+    with the id of the row each came from, are written under the checkpoint
+    folder, then become the cleansed table and decide which copies are
+    rejected as duplicates.
+    """
     archived = read_raw_archive(spark, settings)
-    write_cleansed(cleanse_readings(archived, settings.max_lateness_days, settings.zone), settings)
-    if quarantine:
-        rejected = rejected_readings(archived, settings.max_lateness_days, settings.zone)
+    if not quarantine:
+        write_cleansed(cleanse_readings(archived, settings.max_lateness_days, settings.zone), settings)
+        return read_cleansed(spark, settings)
+    tagged = tag_readings(archived, settings.max_lateness_days, settings.zone)
+    survivors, folder = materialize(survivors_with_ids(tagged), settings.table_format)
+    try:
+        write_cleansed(survivors.select(*READING_COLUMNS), settings)
+        rejected = rejected_given_survivors(tagged, survivors)
         overwrite_table(rejected, settings.path(settings.rejected_table), settings.table_format)
+    finally:
+        delete_path(spark, folder)
     return read_cleansed(spark, settings)
 
 
