@@ -55,6 +55,23 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values: list, schema: T.StructType,
+                    fmt: str = "parquet") -> DataFrame:
+    """Rows of the given partitions of a table partitioned by ``column``.
+
+    Only the named partition folders are listed and read, so the cost does not
+    grow with the number of partitions in the table.  Values without a folder
+    contribute no rows.
+    """
+    fs, _ = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    folders = [f"{path.rstrip('/')}/{column}={v}" for v in values]
+    present = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
+    if not present:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).option("basePath", path).load(present)
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """Schema of a stored table, or None when the path holds no readable table.
 
