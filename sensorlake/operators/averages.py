@@ -105,6 +105,12 @@ def averages_per_month(readings: DataFrame, registry: DataFrame, zone: str = "UT
     return finish_means(w.withColumnRenamed("_month", "month"), ["month"])
 
 
+def averages_per_registry_column(readings: DataFrame, registry: DataFrame, column: str) -> DataFrame:
+    """Mean of each measure per value of a registry column, such as the sensor type."""
+    w = weighted_partials(measure_partials(readings), registry_listings(registry, [column]))
+    return finish_means(w, [column])
+
+
 def averages_per_area_month(readings: DataFrame, registry: DataFrame, zone: str = "UTC") -> DataFrame:
     """Mean of each measure per (area, month) together."""
     return finish_means(monthly_weighted(readings, registry, zone), ["area", "month"])

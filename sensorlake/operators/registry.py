@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.schemas import SENTINELS
+
 
 def registry_duplicate_codes(registry: DataFrame) -> DataFrame:
     """Codes listed more than once, with the row count and distinct non-NULL areas.
@@ -35,3 +37,22 @@ def unregistered_device_readings(cleansed: DataFrame, registry: DataFrame) -> Da
     codes = registry.select(F.col("code")).distinct()
     unmatched = per_device.join(codes, per_device["device"] == codes["code"], "left_anti")
     return unmatched.select("device", F.col("readings").cast("bigint"), "first_instant", "last_instant")
+
+
+def sentinel_readings(cleansed: DataFrame) -> DataFrame:
+    """Per device, cleansed readings that carry a sentinel measure.
+
+    A failed sensor reports CO2_level 0 or temperature -999; such values count
+    in the means like real ones, so this lists where they come from.  One row
+    per device (NULL included) with at least one sentinel: the readings with
+    any sentinel, the count per measure and the first and last instant.
+    """
+    flags = {m: F.col(m) == F.lit(v) for m, v in SENTINELS.items()}
+    any_flag = F.lit(False)
+    for f in flags.values():
+        any_flag = any_flag | F.coalesce(f, F.lit(False))
+    hits = cleansed.filter(any_flag)
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    aggs += [F.count(F.when(f, 1)).alias(f"{m}_sentinels") for m, f in flags.items()]
+    aggs += [F.min("timestamp").alias("first_instant"), F.max("timestamp").alias("last_instant")]
+    return hits.groupBy("device").agg(*aggs)

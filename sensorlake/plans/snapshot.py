@@ -123,6 +123,12 @@ def sensor_averages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return averages.sensor_averages(_readings(spark, snapshot_dir), _registry(spark, snapshot_dir))
 
 
+def averages_per_type(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Mean CO2, humidity and temperature per sensor type over cleansed readings."""
+    cleansed = cleanse.cleanse_readings(_readings(spark, snapshot_dir))
+    return averages.averages_per_registry_column(cleansed, _registry(spark, snapshot_dir), "type")
+
+
 # ---------------------------------------------------------------- audits
 
 def registry_duplicate_codes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -136,6 +142,11 @@ def unregistered_device_readings(spark: SparkSession, snapshot_dir: str) -> Data
     return registry.unregistered_device_readings(cleansed, _registry(spark, snapshot_dir))
 
 
+def sentinel_readings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per device, cleansed readings holding a sentinel value instead of a measure."""
+    return registry.sentinel_readings(cleanse.cleanse_readings(_readings(spark, snapshot_dir)))
+
+
 def landing_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per arrival date, unexpected fields and wrongly typed values in landing lines."""
     return landing.landing_schema_drift(_lines(spark, snapshot_dir))

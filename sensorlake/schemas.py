@@ -47,3 +47,6 @@ REGISTRY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REGIST
 EVENT_DATE = "event_date"
 
 REPORT_COLUMNS = ("mean_CO2_level", "mean_humidity", "mean_temperature")
+
+# Values a gateway sends in place of a reading when a sensor fails.
+SENTINELS = {"CO2_level": 0, "temperature": -999}

@@ -135,3 +135,28 @@ def test_unregistered_devices(spark):
     t = dt.datetime(2024, 3, 5, 10, 0)
     assert out == {"x": (1, t, t), None: (1, t, t),
                    "a ": (1, dt.datetime(2024, 3, 7), dt.datetime(2024, 3, 7))}
+
+
+def test_means_per_sensor_type(spark):
+    cleansed = cleanse.cleanse_readings(spark.createDataFrame(EDGE_READINGS, RAW))
+    reg = spark.createDataFrame([("a", "infrared", "north", "x"), ("b", "infrared", "south", "y"),
+                                 ("c", None, None, "z"), ("a", "infrared", "east", "x")], REG)
+    out = {k: v[0] for k, v in _means(averages.averages_per_registry_column(cleansed, reg, "type"), "type").items()}
+    # a's two readings (100, 200) count twice, b's (300, NULL, 500) once.
+    assert out == {"infrared": pytest.approx((2 * (100 + 200) + 300 + 500) / 6), None: 700.0}
+
+
+def test_sentinel_readings_per_device(spark):
+    cleansed = cleanse.cleanse_readings(spark.createDataFrame([
+        (0, "a", 1, 20, "2024-03-01T00:00:00Z", "2024-03-01"),
+        (0, "a", 1, -999, "2024-03-02T00:00:00Z", "2024-03-02"),
+        (500, "a", 1, 20, "2024-03-03T00:00:00Z", "2024-03-03"),
+        (None, None, 1, -999, "2024-03-04T00:00:00Z", "2024-03-04"),
+        (400, "b", None, None, "2024-03-04T00:00:00Z", "2024-03-04"),
+    ], RAW))
+    out = {r.device: (r.readings, r.CO2_level_sentinels, r.temperature_sentinels, r.first_instant, r.last_instant)
+           for r in registry.sentinel_readings(cleansed).collect()}
+    assert out == {
+        "a": (2, 2, 1, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)),
+        None: (1, 0, 1, dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 4)),
+    }
