@@ -47,7 +47,7 @@ def rows_of_duckdb(sql: str, tables_dir: str, names=("sensor_readings", "sensor_
     return cols, Counter(tuple(_norm(x) for x in r) for r in cur.fetchall())
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
