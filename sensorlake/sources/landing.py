@@ -12,6 +12,7 @@ text.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +38,16 @@ REGISTRY_CSV_OPTIONS = {
 ARRIVAL_FOLDER = "received"
 
 
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_registry_csv(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
     """Registry rows from one CSV file or a folder of them; every column is text.
 
     Empty unquoted fields read as NULL and quoted empty fields as ''; commas
-    and quotes inside quoted values survive.
+    and quotes inside quoted values survive.  With ``cache`` the rows are kept
+    (memory, spilling to disk) for reuse by several jobs of one session; the
+    rows themselves are unchanged.
     """
-    return spark.read.options(**REGISTRY_CSV_OPTIONS).schema(REGISTRY_SCHEMA).csv(path)
+    df = spark.read.options(**REGISTRY_CSV_OPTIONS).schema(REGISTRY_SCHEMA).csv(path)
+    return df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
 
 
 def _arrival_glob(data_path: str) -> str:
