@@ -20,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from sensorlake.functions.time import as_date, lag_days, local_date, month_label, parse_instant
 from sensorlake.schemas import MEASURES
+from sensorlake.sources.lake import materialize
 
 KEY = ("device", "timestamp")
 INSTANT = "_instant"
@@ -120,13 +122,32 @@ def classify_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str
     return r.withColumn("_status", status)
 
 
-def tag_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
-    """Raw readings with instant, status and a row id that tells identical copies apart.
+def with_row_ids(readings: DataFrame) -> DataFrame:
+    """The readings plus ``_row_id``, an id that stays the same every time the frame is read.
 
-    The id is ``monotonically_increasing_id``: stable for a given file scan, so
-    every use of the tagged frame within one job sees the same ids.
+    Copies of one reading are told apart by where they are stored.  For
+    Parquet files the id is the row's position in its file plus two
+    independent hashes of the file path (96 bits, so two files never share
+    an id in practice); it does not depend on how the files are split into
+    tasks, so recomputation after a lost executor gives the same ids.  Other
+    inputs get ``monotonically_increasing_id`` once and are written under the
+    checkpoint folder, so every later read sees the same ids.
     """
-    return classify_readings(readings, max_lateness_days, zone).withColumn(ROW_ID, F.monotonically_increasing_id())
+    if readings.inputFiles():
+        path = F.col("_metadata.file_path")
+        try:
+            return readings.withColumn(ROW_ID, F.struct(
+                F.xxhash64(path).alias("file"), F.hash(path).alias("file_check"),
+                F.col("_metadata.row_index").alias("row")))
+        except AnalysisException:
+            pass
+    staged, _ = materialize(readings.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    return staged
+
+
+def tag_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
+    """Raw readings with instant, status and a stable row id (see :func:`with_row_ids`)."""
+    return classify_readings(with_row_ids(readings), max_lateness_days, zone)
 
 
 def survivors_with_ids(tagged: DataFrame) -> DataFrame:
