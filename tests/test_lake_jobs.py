@@ -206,3 +206,14 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, zone):
     batch_settings = LakeSettings(lake_path=settings.lake_path + "_batch")
     batch = jobs.telemetry_end_to_end(spark, zone["csv"], zone["data"], batch_settings)
     assert streamed == Counter(tuple(r) for r in batch.collect())
+
+
+def test_command_line_runs_the_jobs(spark, zone):
+    from sensorlake import cli
+
+    lake_path = zone["settings"].lake_path
+    cli.main(["end-to-end", "--registry", zone["csv"], "--data", zone["data"], "--lake", lake_path])
+    cli.main(["ingest-day", "--data", zone["data"], "--lake", lake_path, "--day", "2024-03-06"])
+    cli.main(["publish", "--lake", lake_path])
+    reports = {(r.grain, r.bucket): r.mean_CO2_level for r in jobs.read_reports(spark, zone["settings"]).collect()}
+    assert reports[("month", "2024-03")] == 825.0
