@@ -10,7 +10,8 @@ neither loses nor repeats a file).  Each micro-batch, in ``foreachBatch``:
    (:func:`sensorlake.plans.incremental.merge_into_cleansed`), touching only
    the event dates it carries;
 3. optionally refreshes per-(device, event date) measure sums for those dates
-   from the cleansed table and republishes both reports from the sums.
+   from the cleansed table, rolls the touched months up into per-(device,
+   month) sums and republishes both reports from those.
 
 There is no watermark and no streaming state: the cleansed table is the
 state, so an event dated in the future or arriving very late never makes an
@@ -24,6 +25,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators.averages import (
@@ -34,14 +36,22 @@ from sensorlake.operators.averages import (
 )
 from sensorlake.operators.landing import readings_from_lines
 from sensorlake.plans.incremental import merge_into_cleansed
-from sensorlake.plans.jobs import read_cleansed, read_registry
-from sensorlake.schemas import EVENT_DATE, MEASURES, READING_COLUMNS
+from sensorlake.plans.jobs import read_registry
+from sensorlake.schemas import CLEANSED_READING_SCHEMA, EVENT_DATE, MEASURES, READING_COLUMNS
 from sensorlake.settings import LakeSettings
-from sensorlake.sources.lake import overwrite_partitions, overwrite_table, read_table, stored_schema
+from sensorlake.sources.lake import (
+    overwrite_partitions,
+    overwrite_table,
+    read_partitions,
+    read_table,
+    stored_schema,
+)
 
 BATCH = "ingest_batch"
 RAW_BATCHES_TABLE = "raw_data_devices_batches"
 DAILY_SUMS_TABLE = "daily_measure_sums"
+MONTHLY_SUMS_TABLE = "monthly_measure_sums"
+MONTH = "month"
 
 
 def landing_stream(spark: SparkSession, data_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,33 +79,77 @@ def read_streamed_archive(spark: SparkSession, settings: LakeSettings) -> DataFr
     return read_table(spark, settings.path(RAW_BATCHES_TABLE), settings.table_format).select(*READING_COLUMNS)
 
 
+def _sum_aggs(prefixed_input: bool) -> list:
+    aggs = []
+    for m in MEASURES:
+        if prefixed_input:
+            aggs += [F.sum(f"_sum_{m}").alias(f"_sum_{m}"), F.sum(f"_cnt_{m}").alias(f"_cnt_{m}")]
+        else:
+            aggs += [F.sum(m).alias(f"_sum_{m}"), F.count(m).alias(f"_cnt_{m}")]
+    return aggs
+
+
+def _sums_schema(key: str, key_type: T.DataType) -> T.StructType:
+    fields = [T.StructField("device", T.StringType())]
+    for m in MEASURES:
+        fields += [T.StructField(f"_sum_{m}", T.LongType()), T.StructField(f"_cnt_{m}", T.LongType())]
+    return T.StructType(fields + [T.StructField(key, key_type)])
+
+
 def refresh_daily_sums(spark: SparkSession, dates: list[dt.date], settings: LakeSettings) -> None:
     """Recompute per-(device, event date) sums and counts for the given event dates.
 
-    The sums come from the stored cleansed partitions, so they always describe
-    exactly the rows kept: a later copy of a kept key never counts.
+    The sums come from the stored cleansed partitions of those dates only, so
+    they always describe exactly the rows kept: a later copy of a kept key
+    never counts.
     """
     if not dates:
         return
-    cleansed = read_cleansed(spark, settings, with_event_date=True).filter(F.col(EVENT_DATE).isin(dates))
-    aggs = []
-    for m in MEASURES:
-        aggs += [F.sum(m).alias(f"_sum_{m}"), F.count(m).alias(f"_cnt_{m}")]
-    sums = cleansed.groupBy("device", EVENT_DATE).agg(*aggs)
+    schema = T.StructType(CLEANSED_READING_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType())])
+    cleansed = read_partitions(spark, settings.path(settings.cleansed_table), EVENT_DATE,
+                               [d.isoformat() for d in dates], schema, settings.table_format)
+    sums = cleansed.groupBy("device", EVENT_DATE).agg(*_sum_aggs(False))
     overwrite_partitions(sums.hint("rebalance", EVENT_DATE), settings.path(DAILY_SUMS_TABLE), [EVENT_DATE],
                          settings.table_format)
 
 
-def publish_from_daily_sums(spark: SparkSession, settings: LakeSettings) -> DataFrame:
-    """Both reports from the per-(device, day) sums and the stored registry."""
-    sums = read_table(spark, settings.path(DAILY_SUMS_TABLE), settings.table_format)
-    monthly = sums.withColumn("month", F.date_format(EVENT_DATE, "yyyy-MM")).drop(EVENT_DATE)
-    monthly = monthly.groupBy("device", "month").agg(
-        *[F.sum(c).alias(c) for c in monthly.columns if c.startswith("_sum_") or c.startswith("_cnt_")]
-    )
+def _days_of_months(dates: list[dt.date]) -> list[dt.date]:
+    days = []
+    for year, month in sorted({(d.year, d.month) for d in dates}):
+        day = dt.date(year, month, 1)
+        while day.month == month:
+            days.append(day)
+            day += dt.timedelta(days=1)
+    return days
+
+
+def refresh_monthly_sums(spark: SparkSession, dates: list[dt.date], settings: LakeSettings) -> None:
+    """Recompute per-(device, month) sums for the months of the given event dates.
+
+    They are rolled up from the daily sums of those months, so a batch costs a
+    month of device-day rows at most, however large the cleansed table is.
+    """
+    if not dates:
+        return
+    days = [d.isoformat() for d in _days_of_months(dates)]
+    daily = read_partitions(spark, settings.path(DAILY_SUMS_TABLE), EVENT_DATE, days,
+                            _sums_schema(EVENT_DATE, T.DateType()), settings.table_format)
+    monthly = (daily.withColumn(MONTH, F.date_format(EVENT_DATE, "yyyy-MM"))
+               .groupBy("device", MONTH).agg(*_sum_aggs(True)))
+    overwrite_partitions(monthly, settings.path(MONTHLY_SUMS_TABLE), [MONTH], settings.table_format)
+
+
+def publish_from_monthly_sums(spark: SparkSession, settings: LakeSettings) -> DataFrame:
+    """Both reports from the per-(device, month) sums and the stored registry.
+
+    The sums table has one row per device and month, so republishing after a
+    batch reads a dimension-sized table, not the readings.
+    """
+    monthly = read_table(spark, settings.path(MONTHLY_SUMS_TABLE), settings.table_format,
+                         _sums_schema(MONTH, T.StringType()))
     weighted = weighted_partials(monthly, registry_listings(read_registry(spark, settings), ["area"]))
     area = finish_means(weighted, ["area"])
-    month = finish_means(weighted, ["month"])
+    month = finish_means(weighted, [MONTH])
     overwrite_table(area, settings.path(settings.area_report_table), settings.table_format)
     overwrite_table(month, settings.path(settings.month_report_table), settings.table_format)
     return both_reports(
@@ -132,7 +186,8 @@ def start_cleanse_stream(
         dates = merge_into_cleansed(spark, this_batch, settings)
         if publish_reports:
             refresh_daily_sums(spark, dates, settings)
-            publish_from_daily_sums(spark, settings)
+            refresh_monthly_sums(spark, dates, settings)
+            publish_from_monthly_sums(spark, settings)
 
     writer = (
         landing_stream(spark, data_path, max_files_per_trigger)
