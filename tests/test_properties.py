@@ -1,14 +1,18 @@
-"""Cleansing and quarantine against a plain-Python version on generated readings."""
+"""Cleansing, quarantine and merges against a plain-Python version on generated readings."""
 
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sensorlake.operators import cleanse
+from sensorlake.plans import incremental, jobs
+from sensorlake.settings import LakeSettings
 
 RAW = "CO2_level bigint, device string, humidity bigint, temperature bigint, timestamp string, received date"
 
@@ -81,3 +85,19 @@ def test_cleansing_matches_plain_python(spark, generated):
     assert reasons["late"] == late
     assert reasons["unreadable_time"] == unreadable
     assert reasons["duplicate"] == len(generated) - late - unreadable - sum(want.values())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows, st.randoms(use_true_random=False))
+def test_merging_deliveries_in_any_order_equals_one_cleansing(spark, generated, rnd):
+    df = to_frame(spark, generated)
+    lake = LakeSettings(lake_path=tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lake")
+    batches = [df.filter(F.col("received") == F.lit(d)) for d in sorted({r.received for r in df.collect()})]
+    rnd.shuffle(batches)
+    for batch in batches + batches[:1]:  # the first delivery is merged twice
+        incremental.merge_into_cleansed(spark, batch, lake)
+    want, _, _ = expected(generated)
+    if not want:
+        return
+    got = Counter(tuple(r) for r in jobs.read_cleansed(spark, lake).collect())
+    assert got == want
