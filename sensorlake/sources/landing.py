@@ -54,12 +54,23 @@ def _arrival_glob(data_path: str) -> str:
     return f"{data_path.rstrip('/')}/{ARRIVAL_FOLDER}=*/*"
 
 
+def _has_files(spark: SparkSession, glob: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def read_landing_text(spark: SparkSession, data_path: str) -> DataFrame:
     """(line, received) for every line of every arrival-dated landing file.
 
     received comes from the ``received=YYYY-MM-DD`` folder name through
     partition discovery.  Files are split across tasks like any text source.
+    A landing zone without files gives no rows.
     """
+    if not _has_files(spark, _arrival_glob(data_path)):
+        return spark.createDataFrame([], f"line STRING, {ARRIVAL_FOLDER} DATE")
     return (
         spark.read.schema(f"value STRING, {ARRIVAL_FOLDER} DATE")
         .option("basePath", data_path)
@@ -85,6 +96,8 @@ def read_landing_lines(spark: SparkSession, data_path: str) -> DataFrame:
     in file order; landing files are gateway deliveries of bounded size.  The
     split into lines and their numbering run inside the reading task.
     """
+    if not _has_files(spark, _arrival_glob(data_path)):
+        return spark.createDataFrame([], f"{ARRIVAL_FOLDER} DATE, file STRING, line_no BIGINT, line STRING")
     files = (
         spark.read.schema(f"value STRING, {ARRIVAL_FOLDER} DATE")
         .option("basePath", data_path)

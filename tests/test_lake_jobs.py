@@ -217,3 +217,18 @@ def test_command_line_runs_the_jobs(spark, zone):
     cli.main(["publish", "--lake", lake_path])
     reports = {(r.grain, r.bucket): r.mean_CO2_level for r in jobs.read_reports(spark, zone["settings"]).collect()}
     assert reports[("month", "2024-03")] == 825.0
+
+
+def test_empty_landing_zone_gives_empty_tables(spark, workdir):
+    data = os.path.join(workdir, "landing", "data")
+    os.makedirs(data)
+    devices = os.path.join(workdir, "devices.csv")
+    with open(devices, "w", encoding="utf-8") as fh:
+        fh.write("code,type,area,customer\n")
+    settings = LakeSettings(lake_path=os.path.join(workdir, "lake"))
+    assert landing.read_landing_lines(spark, data).count() == 0
+    reports = jobs.telemetry_end_to_end(spark, devices, data, settings)
+    assert reports.count() == 0
+    assert jobs.read_cleansed(spark, settings).count() == 0
+    assert jobs.read_raw_archive(spark, settings).count() == 0
+    assert jobs.read_registry(spark, settings).count() == 0
