@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.landing import readings_from_lines
@@ -92,28 +93,35 @@ def read_landing_readings(spark: SparkSession, data_path: str) -> DataFrame:
 def read_landing_lines(spark: SparkSession, data_path: str) -> DataFrame:
     """(received, file, line_no, line) for every line of every landing file.
 
-    Each file is read whole (one row per file) so that lines can be numbered
-    in file order; landing files are gateway deliveries of bounded size.  The
-    split into lines and their numbering run inside the reading task.
+    Files are read as splittable text, so a file of any size is spread over
+    tasks.  A line's number is its position within its split plus the number
+    of lines in the earlier splits of the same file: positions come from
+    ``monotonically_increasing_id`` (consecutive within a task, and a split's
+    lines are contiguous in its task), split sizes from a small aggregate per
+    (file, split), and running totals from a window over each file's splits.
+    Both uses of the ids read the same file listing, so they see the same ids.
     """
     if not _has_files(spark, _arrival_glob(data_path)):
         return spark.createDataFrame([], f"{ARRIVAL_FOLDER} DATE, file STRING, line_no BIGINT, line STRING")
-    files = (
-        spark.read.schema(f"value STRING, {ARRIVAL_FOLDER} DATE")
-        .option("basePath", data_path)
-        .text(_arrival_glob(data_path), wholetext=True)
+    lines = (
+        read_landing_text(spark, data_path)
         .select(
             ARRIVAL_FOLDER,
+            F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_name").alias("file"),
-            F.col("value"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_pos"),
+            "line",
         )
     )
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n$", "")
-    exploded = files.select(ARRIVAL_FOLDER, "file", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return exploded.select(
+    splits = lines.groupBy("_path", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = lines.join(splits.select("_path", "_split", "_first", "_before"), ["_path", "_split"])
+    return numbered.select(
         ARRIVAL_FOLDER, "file",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line",
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
     )
 
 

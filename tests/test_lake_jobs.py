@@ -232,3 +232,21 @@ def test_empty_landing_zone_gives_empty_tables(spark, workdir):
     assert jobs.read_cleansed(spark, settings).count() == 0
     assert jobs.read_raw_archive(spark, settings).count() == 0
     assert jobs.read_registry(spark, settings).count() == 0
+
+
+def test_line_numbers_survive_files_split_across_tasks(spark, workdir):
+    data = os.path.join(workdir, "data")
+    lines = [f'{{"device":"d{i % 7}","timestamp":"2024-03-05T10:{i % 60:02d}:00Z","CO2_level":{i}}}'
+             if i % 9 else "" for i in range(1, 400)]
+    write_day(data, "2024-03-05", "gw-9-1.json", lines)
+    write_day(data, "2024-03-06", "gw-9-2.json", lines[:37])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = {(r.file, r.line_no): r.line for r in landing.read_landing_lines(spark, data).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = {("gw-9-1.json", i + 1): line for i, line in enumerate(lines)}
+    want.update({("gw-9-2.json", i + 1): line for i, line in enumerate(lines[:37])})
+    assert got == want
