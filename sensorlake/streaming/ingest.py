@@ -1,17 +1,19 @@
 """Continuous ingest of landing files with Structured Streaming.
 
-New files under ``<data>/received=YYYY-MM-DD/`` are picked up by the file
-stream source (its checkpoint records which files were taken, so a restart
-neither loses nor repeats a file).  Each micro-batch, in ``foreachBatch``:
-
-1. archives its raw lines into a table partitioned by (received, batch id) -
-   rewriting the batch's own partition, so a replayed batch does not double;
-2. merges its on-time readings into the cleansed table
+Two chained streaming queries:
+
+1. **archive**: new files under ``<data>/received=YYYY-MM-DD/`` are read by
+   the file stream source and every non-empty line is appended, raw, to the
+   streamed archive table (partitioned by arrival date) through the file sink.
+   Source checkpoint and sink log together make this exactly once: a restart
+   neither loses nor repeats a line.
+2. **cleanse**: the archive table is itself read as a stream (only files the
+   sink committed are seen) and each micro-batch, in ``foreachBatch``, merges
+   its on-time readings into the cleansed table
    (:func:`sensorlake.plans.incremental.merge_into_cleansed`), touching only
-   the event dates it carries;
-3. optionally refreshes per-(device, event date) measure sums for those dates
-   from the cleansed table, rolls the touched months up into per-(device,
-   month) sums and republishes both reports from those.
+   the event dates it carries; optionally it then refreshes per-(device,
+   event date) sums for those dates, rolls the touched months up into
+   per-(device, month) sums and republishes both reports from those.
 
 There is no watermark and no streaming state: the cleansed table is the
 state, so an event dated in the future or arriving very late never makes an
@@ -37,7 +39,13 @@ from sensorlake.operators.averages import (
 from sensorlake.operators.landing import readings_from_lines
 from sensorlake.plans.incremental import merge_into_cleansed
 from sensorlake.plans.jobs import read_registry
-from sensorlake.schemas import CLEANSED_READING_SCHEMA, EVENT_DATE, MEASURES, READING_COLUMNS
+from sensorlake.schemas import (
+    CLEANSED_READING_SCHEMA,
+    EVENT_DATE,
+    MEASURES,
+    RAW_READING_SCHEMA,
+    READING_COLUMNS,
+)
 from sensorlake.settings import LakeSettings
 from sensorlake.sources.lake import (
     overwrite_partitions,
@@ -47,8 +55,7 @@ from sensorlake.sources.lake import (
     stored_schema,
 )
 
-BATCH = "ingest_batch"
-RAW_BATCHES_TABLE = "raw_data_devices_batches"
+RAW_STREAM_TABLE = "raw_data_devices_stream"
 DAILY_SUMS_TABLE = "daily_measure_sums"
 MONTHLY_SUMS_TABLE = "monthly_measure_sums"
 MONTH = "month"
@@ -68,15 +75,10 @@ def landing_stream(spark: SparkSession, data_path: str, max_files_per_trigger: i
     return readings_from_lines(lines)
 
 
-def archive_batch(batch: DataFrame, batch_id: int, settings: LakeSettings) -> None:
-    """Write one micro-batch's raw readings to its own archive partitions."""
-    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    overwrite_partitions(rows, settings.path(RAW_BATCHES_TABLE), ["received", BATCH], settings.table_format)
-
-
 def read_streamed_archive(spark: SparkSession, settings: LakeSettings) -> DataFrame:
     """Every raw reading archived by the stream, in the raw archive's columns."""
-    return read_table(spark, settings.path(RAW_BATCHES_TABLE), settings.table_format).select(*READING_COLUMNS)
+    return read_table(spark, settings.path(RAW_STREAM_TABLE), settings.table_format,
+                      RAW_READING_SCHEMA).select(*READING_COLUMNS)
 
 
 def _sum_aggs(prefixed_input: bool) -> list:
@@ -158,44 +160,97 @@ def publish_from_monthly_sums(spark: SparkSession, settings: LakeSettings) -> Da
     )
 
 
-def start_cleanse_stream(
-    spark: SparkSession,
-    data_path: str,
-    settings: LakeSettings,
-    checkpoint_location: str,
-    publish_reports: bool = False,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start cleansing landing files as they arrive (and keep the reports current).
+def _triggered(writer, available_now: bool, processing_time: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer
 
-    With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running with ``processing_time`` triggers.  The
-    registry table must be loaded before reports are published; it is read
-    once per batch and not changed by the stream.
-    """
+
+def start_archive_stream(spark: SparkSession, data_path: str, settings: LakeSettings, checkpoint_location: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Append every landing line, raw, to the streamed archive table, exactly once."""
+    writer = (
+        landing_stream(spark, data_path, max_files_per_trigger)
+        .writeStream.format(settings.table_format)
+        .partitionBy("received")
+        .option("path", settings.path(RAW_STREAM_TABLE))
+        .option("checkpointLocation", checkpoint_location)
+        .outputMode("append")
+    )
+    return _triggered(writer, available_now, processing_time).start()
+
+
+def start_merge_stream(spark: SparkSession, settings: LakeSettings, checkpoint_location: str,
+                       publish_reports: bool = False, max_files_per_trigger: int | None = None,
+                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Merge newly archived readings into the cleansed table (and refresh the reports)."""
     if publish_reports and stored_schema(spark, settings.path(settings.registry_table),
                                          settings.table_format) is None:
         raise RuntimeError("load the device registry before publishing reports from a stream")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        archive_batch(batch, batch_id, settings)
-        stored = read_table(spark, settings.path(RAW_BATCHES_TABLE), settings.table_format)
-        this_batch = stored.filter(F.col(BATCH) == F.lit(batch_id)).select(*READING_COLUMNS)
-        dates = merge_into_cleansed(spark, this_batch, settings)
+        dates = merge_into_cleansed(spark, batch, settings)
         if publish_reports:
             refresh_daily_sums(spark, dates, settings)
             refresh_monthly_sums(spark, dates, settings)
             publish_from_monthly_sums(spark, settings)
 
+    reader = spark.readStream.format(settings.table_format).schema(RAW_READING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        landing_stream(spark, data_path, max_files_per_trigger)
+        reader.load(settings.path(RAW_STREAM_TABLE))
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_location)
     )
+    return _triggered(writer, available_now, processing_time).start()
+
+
+class CleanseStreams:
+    """The archive and cleanse queries of one continuous ingest."""
+
+    def __init__(self, archive: StreamingQuery, cleanse: StreamingQuery):
+        self.archive = archive
+        self.cleanse = cleanse
+
+    def awaitTermination(self) -> None:
+        self.archive.awaitTermination()
+        self.cleanse.awaitTermination()
+
+    def exception(self):
+        return self.archive.exception() or self.cleanse.exception()
+
+    def stop(self) -> None:
+        self.archive.stop()
+        self.cleanse.stop()
+
+
+def start_cleanse_stream(
+    spark: SparkSession,
+    data_path: str,
+    settings: LakeSettings,
+    checkpoint_location: str,
+    publish_reports: bool = False,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> CleanseStreams:
+    """Start archiving and cleansing landing files as they arrive.
+
+    With ``available_now`` both queries process what is there and stop (the
+    archive query first, so the cleanse query sees all of it); otherwise both
+    keep running with ``processing_time`` triggers.  ``checkpoint_location``
+    gets one sub-folder per query.  Reports need the registry table loaded
+    first; the stream reads it and never changes it.
+    """
+    root = checkpoint_location.rstrip("/")
+    archive = start_archive_stream(spark, data_path, settings, f"{root}/archive", max_files_per_trigger,
+                                   available_now, processing_time)
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+        archive.awaitTermination()
+    cleanse = start_merge_stream(spark, settings, f"{root}/cleanse", publish_reports, max_files_per_trigger,
+                                 available_now, processing_time)
+    return CleanseStreams(archive, cleanse)

@@ -17,7 +17,7 @@ from sensorlake.operators.landing import landing_schema_drift, malformed_lines
 from sensorlake.plans import incremental, jobs
 from sensorlake.settings import LakeSettings
 from sensorlake.sources import landing, lake
-from sensorlake.streaming.ingest import start_cleanse_stream
+from sensorlake.streaming.ingest import read_streamed_archive, start_cleanse_stream
 
 DAY1 = [
     '{"device":"a","timestamp":"2024-03-05T10:00:00.000Z","CO2_level":900,"humidity":40,"temperature":20}',
@@ -202,6 +202,8 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, zone):
     q.awaitTermination()
     raw = landing.read_landing_readings(spark, zone["data"])
     assert Counter(jobs.read_cleansed(spark, settings).collect()) == Counter(cleanse.cleanse_readings(raw).collect())
+    # The restart archived only the new file: every landing line exactly once.
+    assert Counter(read_streamed_archive(spark, settings).collect()) == Counter(raw.collect())
     streamed = Counter(tuple(r) for r in jobs.read_reports(spark, settings).collect())
     batch_settings = LakeSettings(lake_path=settings.lake_path + "_batch")
     batch = jobs.telemetry_end_to_end(spark, zone["csv"], zone["data"], batch_settings)
