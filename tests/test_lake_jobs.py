@@ -219,6 +219,13 @@ def test_command_line_runs_the_jobs(spark, zone):
     cli.main(["publish", "--lake", lake_path])
     reports = {(r.grain, r.bucket): r.mean_CO2_level for r in jobs.read_reports(spark, zone["settings"]).collect()}
     assert reports[("month", "2024-03")] == 825.0
+    stream_lake = lake_path + "_stream"
+    cli.main(["load-registry", "--registry", zone["csv"], "--lake", stream_lake])
+    cli.main(["stream", "--data", zone["data"], "--lake", stream_lake, "--checkpoint", stream_lake + "/_cp",
+              "--publish"])
+    streamed = {(r.grain, r.bucket): r.mean_CO2_level
+                for r in jobs.read_reports(spark, LakeSettings(lake_path=stream_lake)).collect()}
+    assert streamed == reports
 
 
 def test_empty_landing_zone_gives_empty_tables(spark, workdir):
