@@ -259,3 +259,22 @@ def test_line_numbers_survive_files_split_across_tasks(spark, workdir):
     want = {("gw-9-1.json", i + 1): line for i, line in enumerate(lines)}
     want.update({("gw-9-2.json", i + 1): line for i, line in enumerate(lines[:37])})
     assert got == want
+
+
+def test_one_reader_detects_registry_and_readings(spark, zone, workdir):
+    kind, registry = landing.read_landing(spark, zone["csv"])
+    assert kind == "registry_csv" and registry.columns == ["code", "type", "area", "customer"]
+    assert registry.count() == 5
+    kind, readings = landing.read_landing(spark, zone["data"])
+    assert kind == "readings_json" and readings.count() == len(DAY1) - 1 + len(DAY2)
+    one_file = os.path.join(zone["data"], "received=2024-03-06", "gw-1-2.json")
+    kind, single = landing.read_landing(spark, one_file)
+    assert kind == "readings_json"
+    assert {r.received for r in single.collect()} == {dt.date(2024, 3, 6)}
+    # Files without a telling extension are recognised by their first line.
+    plain = os.path.join(workdir, "export")
+    os.makedirs(plain)
+    with open(os.path.join(plain, "part-1"), "w", encoding="utf-8") as fh:
+        fh.write("code,type,area,customer\nz,t,north,x\n")
+    kind, sniffed = landing.read_landing(spark, plain)
+    assert kind == "registry_csv" and sniffed.first().code == "z"
