@@ -133,14 +133,13 @@ def with_row_ids(readings: DataFrame) -> DataFrame:
     inputs get ``monotonically_increasing_id`` once and are written under the
     checkpoint folder, so every later read sees the same ids.
     """
-    if readings.inputFiles():
-        path = F.col("_metadata.file_path")
-        try:
-            return readings.withColumn(ROW_ID, F.struct(
-                F.xxhash64(path).alias("file"), F.hash(path).alias("file_check"),
-                F.col("_metadata.row_index").alias("row")))
-        except AnalysisException:
-            pass
+    path = F.col("_metadata.file_path")
+    try:
+        return readings.withColumn(ROW_ID, F.struct(
+            F.xxhash64(path).alias("file"), F.hash(path).alias("file_check"),
+            F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        pass  # not a Parquet file scan: fall back to a written copy
     staged, _ = materialize(readings.withColumn(ROW_ID, F.monotonically_increasing_id()))
     return staged
 
