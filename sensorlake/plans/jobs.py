@@ -168,6 +168,7 @@ def ingest_readings(spark: SparkSession, data_path: str, settings: LakeSettings,
 
 
 def read_rejected(spark: SparkSession, settings: LakeSettings) -> DataFrame:
+    """The quarantine of readings cleansing removed, with their reason."""
     return read_table(spark, settings.path(settings.rejected_table), settings.table_format)
 
 
