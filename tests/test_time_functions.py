@@ -94,3 +94,22 @@ def test_dates_months_and_lag_in_utc(spark):
 def test_dates_before_the_epoch_floor_correctly(spark):
     df = spark.createDataFrame([("1969-12-31T23:59:59Z",)], "t string")
     assert df.select(local_date(parse_instant("t")).alias("d")).first().d == dt.date(1969, 12, 31)
+
+
+@pytest.mark.parametrize("session_zone", ["America/New_York", "Asia/Kolkata"])
+def test_reports_do_not_depend_on_the_session_zone(spark, session_zone):
+    from sensorlake.plans import snapshot
+    from tests.conftest import data_dir
+
+    def run():
+        rows = snapshot.sensor_averages(spark, data_dir("sf0.001")).collect()
+        lags = snapshot.lateness_histogram(spark, data_dir("sf0.001")).collect()
+        return sorted(map(tuple, rows), key=repr), sorted(map(tuple, lags), key=repr)
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
