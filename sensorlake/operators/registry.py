@@ -56,3 +56,24 @@ def sentinel_readings(cleansed: DataFrame) -> DataFrame:
     aggs += [F.count(F.when(f, 1)).alias(f"{m}_sentinels") for m, f in flags.items()]
     aggs += [F.min("timestamp").alias("first_instant"), F.max("timestamp").alias("last_instant")]
     return hits.groupBy("device").agg(*aggs)
+
+
+def device_gap_days(cleansed: DataFrame, registry: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per registered device, the event dates without any cleansed reading.
+
+    Only dates between the device's first and last reading count, so a device
+    that has not started or has stopped reporting shows no gap.  The readings
+    are first reduced to distinct (device, day) pairs; each device's calendar
+    is then built from its own first and last day, so a device sending most
+    readings costs no more than any other.
+    """
+    from sensorlake.functions.time import local_date
+
+    codes = registry.select(F.col("code").alias("device")).distinct()
+    days = (cleansed.select("device", local_date("timestamp", zone).alias("day"))
+            .filter(F.col("day").isNotNull()).distinct()
+            .join(codes, "device", "left_semi"))
+    spans = days.groupBy("device").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = spans.select("device", F.explode(F.sequence("_first", "_last")).alias("day"))
+    gaps = calendar.join(days, ["device", "day"], "left_anti")
+    return gaps.select("device", F.col("day").alias("gap_date"))

@@ -147,6 +147,12 @@ def sentinel_readings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return registry.sentinel_readings(cleanse.cleanse_readings(_readings(spark, snapshot_dir)))
 
 
+def device_gap_days(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Per registered device, event dates between its first and last reading with no reading."""
+    cleansed = cleanse.cleanse_readings(_readings(spark, snapshot_dir))
+    return registry.device_gap_days(cleansed, _registry(spark, snapshot_dir))
+
+
 def landing_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per arrival date, unexpected fields and wrongly typed values in landing lines."""
     return landing.landing_schema_drift(_lines(spark, snapshot_dir))

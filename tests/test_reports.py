@@ -160,3 +160,17 @@ def test_sentinel_readings_per_device(spark):
         "a": (2, 2, 1, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)),
         None: (1, 0, 1, dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 4)),
     }
+
+
+def test_device_gap_days(spark):
+    cleansed = cleanse.cleanse_readings(spark.createDataFrame([
+        (1, "a", 1, 1, "2024-03-01T10:00:00Z", "2024-03-01"),
+        (1, "a", 1, 1, "2024-03-01T11:00:00Z", "2024-03-01"),
+        (1, "a", 1, 1, "2024-03-04T23:59:59Z", "2024-03-05"),
+        (1, "b", 1, 1, "2024-03-02T00:00:00Z", "2024-03-02"),
+        (1, "x", 1, 1, "2024-03-01T00:00:00Z", "2024-03-01"),
+        (1, "x", 1, 1, "2024-03-09T00:00:00Z", "2024-03-09"),
+    ], RAW))
+    reg = spark.createDataFrame([("a", "t", "north", "p"), ("b", "t", "north", "q"), ("c", "t", "east", "r")], REG)
+    out = sorted((r.device, r.gap_date) for r in registry.device_gap_days(cleansed, reg).collect())
+    assert out == [("a", dt.date(2024, 3, 2)), ("a", dt.date(2024, 3, 3))]
