@@ -166,16 +166,16 @@ def without_repeats(docs: DataFrame, keep_spacing: bool = False) -> DataFrame:
     Words lie between ASCII white space. A word goes if 20 words in a row that hold it
     also start earlier: in a document with a smaller id, or before in the same one.
     With `keep_spacing`, texts that lose nothing stay as they are. A null or blank text
-    has no words. doc_ids are unique.
+    has no words. doc_ids are unique; rows without one are left out.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, chars // (CHARS_PER_WORD * CHUNK_WORDS))
     dealt = texts.mapInPandas(deal_windows(buckets), f"bucket int, hashes binary, {REPEATS}")
     repeats = dealt.groupBy("bucket").applyInPandas(repeats_in_bucket, REPEATS)
-    places = repeats.groupBy("doc_id", "source", (F.col("at") - F.col("source_at")).alias("shift")).agg(F.collect_list(F.struct("source_at", "n")).alias("runs"))
-    sources = texts.withColumnRenamed("doc_id", "source")
-    found = places.join(sources, "source").select("doc_id", "source", "text", "runs").mapInPandas(passages, "doc_id long, source long, source_at int, passage string")
+    places = repeats.groupBy(F.col("source").alias("doc_id"), F.col("doc_id").alias("for"), (F.col("at") - F.col("source_at")).alias("shift")).agg(F.collect_list(F.struct("source_at", "n")).alias("runs"))
+    # Both joins take the texts by doc_id, so that Spark shuffles them once.
+    found = texts.join(places, "doc_id").select(F.col("for").alias("doc_id"), F.col("doc_id").alias("source"), "text", "runs").mapInPandas(passages, "doc_id long, source long, source_at int, passage string")
     of_each = found.groupBy("doc_id").agg(F.collect_list(F.struct("source", "source_at", "passage")).alias("passages"))
     return texts.join(of_each, "doc_id", "left").select("doc_id", "text", "passages").mapInPandas(remove(keep_spacing), "doc_id long, n_words long, n_removed long, kept string")
 
