@@ -23,8 +23,8 @@ from sensorlake.llm.hashing import PhraseHasher, words_of
 WINDOW = 20
 #: Windows are dealt by the smallest hash of so many words within them, which neighbours mostly share.
 ANCHOR = 8
-#: Words that are sorted at a time, and about as many as a bucket gets.
-CHUNK_WORDS = 1 << 20
+#: Words that are sorted at a time, and about the words that a bucket gets.
+CHUNK_WORDS, BUCKET_WORDS = 1 << 19, 1 << 19
 CHARS_PER_WORD = 6
 REPEATS = "doc_id long, at int, n int, source long, source_at int"
 
@@ -170,7 +170,7 @@ def without_repeats(docs: DataFrame, keep_spacing: bool = False) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(1, chars // (CHARS_PER_WORD * CHUNK_WORDS))
+    buckets = max(1, chars // (CHARS_PER_WORD * BUCKET_WORDS))
     dealt = texts.mapInPandas(deal_windows(buckets), f"bucket int, hashes binary, {REPEATS}")
     repeats = dealt.groupBy("bucket").applyInPandas(repeats_in_bucket, REPEATS)
     places = repeats.groupBy(F.col("source").alias("doc_id"), F.col("doc_id").alias("for"), (F.col("at") - F.col("source_at")).alias("shift")).agg(F.collect_list(F.struct("source_at", "n")).alias("runs"))
