@@ -20,7 +20,7 @@ def reading_from_json(line: Column | str) -> Column:
     (banner, truncated text, ``null``, an array) gives a struct of NULLs.
     Unknown fields are ignored and ``\\u`` escapes are decoded.
     """
-    return F.from_json(_col(line), READING_JSON_DDL, {"mode": "PERMISSIVE"})
+    return F.from_json(F.when(is_json_object(line), _col(line)), READING_JSON_DDL, {"mode": "PERMISSIVE"})
 
 
 def json_fields(line: Column | str) -> Column:
@@ -29,9 +29,15 @@ def json_fields(line: Column | str) -> Column:
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the line is one complete JSON object (surrounding spaces allowed)."""
+    """True when the line is one complete JSON object (surrounding spaces allowed).
+
+    The line is read as a field of another object, whose next field is only reached
+    if the line ends where its own object does.
+    """
     c = _col(line)
-    return F.coalesce(json_fields(c).isNotNull() & F.rtrim(c).endswith("}"), F.lit(False))
+    whole = F.from_json(F.concat(F.lit('{"line":'), c, F.lit(',"after the line":1}')), "line STRING, `after the line` INT",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(F.ltrim(c).startswith("{") & (whole["after the line"] == 1), F.lit(False))
 
 
 def field_kind(name: Column, value: Column) -> Column:

@@ -19,6 +19,10 @@ ISO_INSTANT_PATTERN = (
 )
 
 
+# First microsecond of the year 10000 in UTC; dates from there on have no ISO spelling.
+END_OF_YEAR_9999 = 253_402_300_800_000_000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -36,7 +40,7 @@ def parse_instant(text: Column | str, zone: str = "UTC") -> Column:
 
     Outer spaces are ignored.  Text with 'Z' or an offset is read with that
     offset; text without one is wall-clock time in ``zone``.  Impossible dates
-    and anything outside the accepted spellings give NULL, never an error.
+    and anything outside the accepted spellings, or past the year 9999 in UTC, give NULL, never an error.
 
     Valid text is rewritten as 'yyyy-MM-dd HH:mm:ss[.f]<zone>' - seconds added
     to a time given to the minute, midnight to a bare date, ``zone`` to text
@@ -55,7 +59,8 @@ def parse_instant(text: Column | str, zone: str = "UTC") -> Column:
     has_zone = (n > 10) & (s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-"))
     suffix = F.lit("Z") if _is_utc(zone) else F.lit(" " + zone)
     canonical = F.when(has_zone, with_time).otherwise(F.concat(with_time, suffix))
-    return F.when(s.rlike(ISO_INSTANT_PATTERN), canonical.try_cast("timestamp"))
+    instant = canonical.try_cast("timestamp")
+    return F.when(s.rlike(ISO_INSTANT_PATTERN) & (F.unix_micros(instant) < END_OF_YEAR_9999), instant)
 
 
 def local_timestamp(instant: Column | str, zone: str = "UTC") -> Column:

@@ -25,6 +25,10 @@ from sensorlake.functions.time import month_label, parse_instant
 from sensorlake.schemas import MEASURES
 
 
+# Sums of 64-bit integers outgrow 64 bits.
+WIDE_INTEGER = "decimal(19,0)"
+
+
 def _sum_col(m: str) -> str:
     return f"_sum_{m}"
 
@@ -37,7 +41,7 @@ def measure_partials(readings: DataFrame, by: Sequence[Column | str] = ()) -> Da
     """Per device and ``by`` keys: sum and non-NULL count of each measure."""
     aggs = []
     for m in MEASURES:
-        aggs += [F.sum(m).alias(_sum_col(m)), F.count(m).alias(_cnt_col(m))]
+        aggs += [F.sum(F.col(m).cast(WIDE_INTEGER)).alias(_sum_col(m)), F.count(m).alias(_cnt_col(m))]
     return readings.groupBy(F.col("device"), *by).agg(*aggs)
 
 
@@ -54,7 +58,7 @@ def weighted_partials(partials: DataFrame, listings: DataFrame) -> DataFrame:
             and not c.startswith("_sum_") and not c.startswith("_cnt_")]
     weighted = []
     for m in MEASURES:
-        weighted += [(F.col(_sum_col(m)) * n).alias(_sum_col(m)), (F.col(_cnt_col(m)) * n).alias(_cnt_col(m))]
+        weighted += [(F.col(_sum_col(m)) * n).cast("decimal(38,0)").alias(_sum_col(m)), (F.col(_cnt_col(m)) * n).alias(_cnt_col(m))]
     return joined.select(*keep, *weighted)
 
 

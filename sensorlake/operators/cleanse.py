@@ -69,6 +69,11 @@ def reading_month_label(readings: DataFrame, zone: str = "UTC") -> DataFrame:
                     month_label(parse_instant("timestamp", zone), zone).alias("month"))
 
 
+def month_and_measures(readings: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The event's 'yyyy-MM' month and the three measures of each reading."""
+    return readings.select(month_label(parse_instant("timestamp", zone), zone).alias("month"), *MEASURES)
+
+
 def drop_late_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
     """Keep on-time readings unchanged (timestamp still text), repeats included."""
     r = with_date_received(readings)

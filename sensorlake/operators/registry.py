@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.time import local_date
 from sensorlake.schemas import SENTINELS
 
 
@@ -59,21 +60,18 @@ def sentinel_readings(cleansed: DataFrame) -> DataFrame:
 
 
 def device_gap_days(cleansed: DataFrame, registry: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Per registered device, the event dates without any cleansed reading.
+    """Per registered device, each run of event dates without any cleansed reading.
 
-    Only dates between the device's first and last reading count, so a device
-    that has not started or has stopped reporting shows no gap.  The readings
-    are first reduced to distinct (device, day) pairs; each device's calendar
-    is then built from its own first and last day, so a device sending most
-    readings costs no more than any other.
+    Returns device, first_missing and last_missing. Only dates between two of the
+    device's readings count, so a device that has not started or has stopped
+    reporting shows no gap. Readings are first reduced to distinct (device, day)
+    pairs, so a device sending most readings costs no more than any other, and a
+    gap is one row however long it is.
     """
-    from sensorlake.functions.time import local_date
-
     codes = registry.select(F.col("code").alias("device")).distinct()
     days = (cleansed.select("device", local_date("timestamp", zone).alias("day"))
             .filter(F.col("day").isNotNull()).distinct()
             .join(codes, "device", "left_semi"))
-    spans = days.groupBy("device").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    calendar = spans.select("device", F.explode(F.sequence("_first", "_last")).alias("day"))
-    gaps = calendar.join(days, ["device", "day"], "left_anti")
-    return gaps.select("device", F.col("day").alias("gap_date"))
+    following = F.lead("day").over(Window.partitionBy("device").orderBy("day"))
+    return (days.withColumn("_next", following).filter(F.datediff("_next", "day") > 1)
+            .select("device", F.date_add("day", 1).alias("first_missing"), F.date_sub("_next", 1).alias("last_missing")))

@@ -54,6 +54,11 @@ def reading_month_label(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return cleanse.reading_month_label(_readings(spark, snapshot_dir))
 
 
+def month_and_measures(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Every reading narrowed to its event's month in UTC and its measures."""
+    return cleanse.month_and_measures(_readings(spark, snapshot_dir))
+
+
 def drop_late_readings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """On-time readings, unchanged, repeats kept."""
     return cleanse.drop_late_readings(_readings(spark, snapshot_dir))

@@ -1,4 +1,4 @@
--- Per registered device, UTC event dates between its first and last cleansed reading with no reading.
+-- Per registered device, runs of UTC event dates between two cleansed readings with no reading.
 WITH parsed AS (
   SELECT *,
     CASE WHEN regexp_full_match(trim(timestamp), '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?')
@@ -21,9 +21,6 @@ days AS (
   SELECT DISTINCT device, CAST(instant AS DATE) AS day FROM cleansed
   WHERE device IN (SELECT code FROM sensor_registry)
 ),
-spans AS (SELECT device, min(day) AS first_day, max(day) AS last_day FROM days GROUP BY device),
-calendar AS (
-  SELECT device, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM spans
-)
-SELECT c.device, c.day AS gap_date FROM calendar c
-WHERE NOT EXISTS (SELECT 1 FROM days d WHERE d.device = c.device AND d.day = c.day)
+following AS (SELECT device, day, lead(day) OVER (PARTITION BY device ORDER BY day) AS next_day FROM days)
+SELECT device, CAST(day + INTERVAL 1 DAY AS DATE) AS first_missing, CAST(next_day - INTERVAL 1 DAY AS DATE) AS last_missing
+FROM following WHERE next_day - day > 1

@@ -11,7 +11,9 @@ class LakeSettings:
 
     ``lake_path`` is the folder holding one sub-folder per table.  Table names
     drive both reads and writes.  ``zone`` is the time zone of event dates and
-    months, and of timestamps written without a zone.
+    months, and of timestamps written without a zone.  ``files_kept_for`` covers how
+    long files stay in the landing zone; streams skip files that are older than the
+    newest one by more.
     """
 
     lake_path: str
@@ -26,6 +28,7 @@ class LakeSettings:
     registry_partition_column: str = "area"
     max_lateness_days: int = 1
     zone: str = "UTC"
+    files_kept_for: str = "36500d"
 
     def __post_init__(self) -> None:
         if not self.lake_path:

@@ -72,6 +72,15 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: list, s
     return spark.read.format(fmt).schema(schema).option("basePath", path).load(present)
 
 
+def empty_partition(spark: SparkSession, path: str, column: str, value: str, schema: T.StructType,
+                    fmt: str = "parquet") -> None:
+    """Replace the rows of one partition by none; without such a partition nothing changes."""
+    folder = f"{path.rstrip('/')}/{column}={value}"
+    if path_exists(spark, folder):
+        inner = T.StructType([f for f in schema.fields if f.name != column])
+        spark.createDataFrame([], inner).write.format(fmt).mode("overwrite").save(folder)
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """Schema of a stored table, or None when the path holds no readable table.
 

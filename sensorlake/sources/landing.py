@@ -33,26 +33,34 @@ REGISTRY_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
     "nullValue": "\u0000",
 }
 
 ARRIVAL_FOLDER = "received"
 
 
-def read_registry_csv(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
+def read_registry_csv(spark: SparkSession, path: str, cache: bool = False, all_columns: bool = False) -> DataFrame:
     """Registry rows from one CSV file or a folder of them; every column is text.
 
+    Columns go by their names in the header, whatever their order; a missing one is
+    NULL. With ``all_columns`` the file's further columns follow. Quoted values may
+    hold line breaks.
+
     Empty unquoted fields read as NULL and quoted empty fields as ''; commas
     and quotes inside quoted values survive.  With ``cache`` the rows are kept
     (memory, spilling to disk) for reuse by several jobs of one session; the
     rows themselves are unchanged.
     """
-    df = spark.read.options(**REGISTRY_CSV_OPTIONS).schema(REGISTRY_SCHEMA).csv(path)
+    found = spark.read.options(**REGISTRY_CSV_OPTIONS).csv(path)
+    known = [F.col(f"`{n}`") if n in found.columns else F.lit(None).cast("string").alias(n) for n in REGISTRY_SCHEMA.names]
+    further = [F.col(f"`{n}`") for n in found.columns if n not in REGISTRY_SCHEMA.names] if all_columns else []
+    df = found.select(*known, *further)
     return df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
 
 
 def _arrival_glob(data_path: str) -> str:
-    return f"{data_path.rstrip('/')}/{ARRIVAL_FOLDER}=*/*"
+    return f"{data_path.rstrip('/')}/{ARRIVAL_FOLDER}=*/*.json"
 
 
 def _has_files(spark: SparkSession, glob: str) -> bool:

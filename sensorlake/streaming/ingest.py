@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators.averages import (
+    WIDE_INTEGER,
     both_reports,
     finish_means,
     registry_listings,
@@ -50,6 +51,7 @@ from sensorlake.settings import LakeSettings
 from sensorlake.sources.lake import (
     overwrite_partitions,
     overwrite_table,
+    path_exists,
     read_partitions,
     read_table,
     stored_schema,
@@ -61,17 +63,23 @@ MONTHLY_SUMS_TABLE = "monthly_measure_sums"
 MONTH = "month"
 
 
-def landing_stream(spark: SparkSession, data_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming raw readings of landing files as they appear, one row per non-empty line."""
+def landing_stream(spark: SparkSession, data_path: str, max_files_per_trigger: int | None = None,
+                   files_kept_for: str = LakeSettings.files_kept_for) -> DataFrame:
+    """Streaming raw readings of landing files as they appear, one row per non-empty line.
+
+    ``files_kept_for`` must cover how long files stay in the landing zone: the source
+    skips files that are older than the newest one by more.
+    """
     reader = (
         spark.readStream.format("text")
         .schema("value STRING, received DATE")
         .option("basePath", data_path)
         .option("lineSep", "\n")
+        .option("maxFileAge", files_kept_for)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(f"{data_path.rstrip('/')}/received=*/").withColumnRenamed("value", "line")
+    lines = reader.load(f"{data_path.rstrip('/')}/received=*/*.json").withColumnRenamed("value", "line")
     return readings_from_lines(lines)
 
 
@@ -85,16 +93,16 @@ def _sum_aggs(prefixed_input: bool) -> list:
     aggs = []
     for m in MEASURES:
         if prefixed_input:
-            aggs += [F.sum(f"_sum_{m}").alias(f"_sum_{m}"), F.sum(f"_cnt_{m}").alias(f"_cnt_{m}")]
+            aggs += [F.sum(f"_sum_{m}").cast("decimal(38,0)").alias(f"_sum_{m}"), F.sum(f"_cnt_{m}").alias(f"_cnt_{m}")]
         else:
-            aggs += [F.sum(m).alias(f"_sum_{m}"), F.count(m).alias(f"_cnt_{m}")]
+            aggs += [F.sum(F.col(m).cast(WIDE_INTEGER)).cast("decimal(38,0)").alias(f"_sum_{m}"), F.count(m).alias(f"_cnt_{m}")]
     return aggs
 
 
 def _sums_schema(key: str, key_type: T.DataType) -> T.StructType:
     fields = [T.StructField("device", T.StringType())]
     for m in MEASURES:
-        fields += [T.StructField(f"_sum_{m}", T.LongType()), T.StructField(f"_cnt_{m}", T.LongType())]
+        fields += [T.StructField(f"_sum_{m}", T.DecimalType(38, 0)), T.StructField(f"_cnt_{m}", T.LongType())]
     return T.StructType(fields + [T.StructField(key, key_type)])
 
 
@@ -173,7 +181,7 @@ def start_archive_stream(spark: SparkSession, data_path: str, settings: LakeSett
                          processing_time: str | None = None) -> StreamingQuery:
     """Append every landing line, raw, to the streamed archive table, exactly once."""
     writer = (
-        landing_stream(spark, data_path, max_files_per_trigger)
+        landing_stream(spark, data_path, max_files_per_trigger, settings.files_kept_for)
         .writeStream.format(settings.table_format)
         .partitionBy("received")
         .option("path", settings.path(RAW_STREAM_TABLE))
@@ -196,9 +204,10 @@ def start_merge_stream(spark: SparkSession, settings: LakeSettings, checkpoint_l
         if publish_reports:
             refresh_daily_sums(spark, dates, settings)
             refresh_monthly_sums(spark, dates, settings)
-            publish_from_monthly_sums(spark, settings)
+            if path_exists(spark, settings.path(MONTHLY_SUMS_TABLE)):  # not before the first on-time reading
+                publish_from_monthly_sums(spark, settings)
 
-    reader = spark.readStream.format(settings.table_format).schema(RAW_READING_SCHEMA)
+    reader = spark.readStream.format(settings.table_format).schema(RAW_READING_SCHEMA).option("maxFileAge", settings.files_kept_for)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
@@ -217,8 +226,14 @@ class CleanseStreams:
         self.cleanse = cleanse
 
     def awaitTermination(self) -> None:
-        self.archive.awaitTermination()
-        self.cleanse.awaitTermination()
+        """Waits until both queries have ended; when one fails, stops the other and raises the error."""
+        queries = [self.archive, self.cleanse]
+        try:
+            while any([not q.awaitTermination(1) for q in queries]):
+                pass
+        except Exception:
+            self.stop()
+            raise
 
     def exception(self):
         return self.archive.exception() or self.cleanse.exception()

@@ -17,31 +17,34 @@ def readings(spark, rows):
 
 
 def test_late_arrival_is_dropped(spark):
-    ts = "2021-04-01T21:13:44.839Z"
     df = readings(spark, [
-        (903, "d1", 72, 17, ts, "2021-04-04"),
-        (917, "d2", 63, 27, ts, "2021-04-02"),
-        (1425, "d3", 53, 15, ts, "2021-04-02"),
+        (410, "roof", 40, 21, "2023-11-30T06:00:00Z", "2023-12-02"),
+        (420, "cellar", 85, 9, "2023-11-30T06:00:00Z", "2023-12-01"),
+        (430, "hall", 45, 20, "2023-11-30T06:00:00Z", "2023-11-30"),
+        (440, "yard", 90, 2, "2023-11-30T06:00:00Z", "2023-12-31"),
     ])
     out = cleanse.cleanse_readings(df)
-    assert sorted(r.device for r in out.collect()) == ["d2", "d3"]
+    assert sorted(r.device for r in out.collect()) == ["cellar", "hall"]
     assert out.columns == ["CO2_level", "device", "humidity", "temperature", "timestamp", "received"]
-    assert dict(out.dtypes) == {"CO2_level": "bigint", "device": "string", "humidity": "bigint",
-                                "temperature": "bigint", "timestamp": "timestamp", "received": "date"}
+    assert out.schema["timestamp"].dataType.simpleString() == "timestamp"
+    assert out.schema["received"].dataType.simpleString() == "date"
 
 
 def test_exact_duplicates_are_kept_once(spark):
-    df = readings(spark, [
-        (828, "d1", 72, 10, "2021-04-04T00:18:45.481Z", "2021-04-04"),
-        (828, "d1", 72, 10, "2021-04-04T00:18:45.481Z", "2021-04-04"),
-        (1357, "d2", 25, 30, "2021-04-04T17:03:58.972Z", "2021-04-04"),
-        (1005, "d3", 65, 20, "2021-04-03T01:17:20.685Z", "2021-04-03"),
-        (1005, "d3", 65, 20, "2021-04-03T01:17:20.685Z", "2021-04-03"),
-        (1581, "d3", 96, 21, "2021-04-04T22:12:20.042Z", "2021-04-04"),
-    ])
-    out = cleanse.cleanse_readings(df).collect()
-    assert len(out) == 4
-    assert sorted((r.device, r.CO2_level) for r in out) == [("d1", 828), ("d2", 1357), ("d3", 1005), ("d3", 1581)]
+    copy = (600, "roof", 50, 12, "2023-12-24T18:30:00Z", "2023-12-24")
+    others = [(610, "roof", 50, 12, "2023-12-24T18:31:00Z", "2023-12-24"), (600, "hall", 50, 12, "2023-12-24T18:30:00Z", "2023-12-24")]
+    out = cleanse.cleanse_readings(readings(spark, [copy, *others, copy, copy]))
+    assert sorted((r.device, r.CO2_level) for r in out.collect()) == [("hall", 600), ("roof", 600), ("roof", 610)]
+
+
+def test_instants_past_the_year_9999_are_unreadable(spark):
+    df = readings(spark, [(1, "far", 1, 1, "9999-12-31T23:30:00-05:00", "2024-01-01"), (2, "last", 1, 1, "9999-12-31T23:30:00Z", "2024-01-01")])
+    assert [r.device for r in cleanse.cleanse_readings(df).collect()] == ["last"]
+
+
+def test_month_and_measures(spark):
+    df = readings(spark, [(500, "roof", 40, None, "2024-01-31T23:30:00-02:00", "2024-02-01")])
+    assert [r.asDict() for r in cleanse.month_and_measures(df).collect()] == [{"month": "2024-02", "CO2_level": 500, "humidity": 40, "temperature": None}]
 
 
 # Rows of the rule table: registry a -> north, b -> south, c -> NULL area.

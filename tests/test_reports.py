@@ -18,41 +18,33 @@ def _means(df, key):
 
 @pytest.fixture()
 def sample(spark):
-    ts = "2021-04-01T21:13:44.839Z"
     readings = spark.createDataFrame([
-        (903, "d1", 72, 17, ts, "2021-04-02"),
-        (727, "d2", 63, 27, ts, "2021-04-02"),
-        (947, "d3", 63, 18, ts, "2021-04-02"),
-        (917, "d4", 63, 30, ts, "2021-04-02"),
-        (1425, "d5", 53, 15, ts, "2021-04-02"),
+        (400, "roof", 30, 10, "2023-12-31T12:00:00Z", "2023-12-31"),
+        (600, "roof", 50, 20, "2024-01-01T12:00:00Z", "2024-01-01"),
+        (1100, "shed", 70, 30, "2024-01-02T12:00:00Z", "2024-01-02"),
+        (800, "hall", 40, 22, "2024-01-03T12:00:00Z", "2024-01-03"),
     ], RAW)
-    reg = spark.createDataFrame([
-        ("d1", "capacitive", "commercial", "c1"),
-        ("d2", "resistive", "commercial", "c1"),
-        ("d3", "capacitive", "residential", "c2"),
-        ("d4", "thermal-conductivity", "residential", "c2"),
-        ("d5", "resistive", "industrial", "c3"),
-    ], REG)
+    reg = spark.createDataFrame([("roof", "infrared", "public", "p"), ("shed", "resistive", "public", "q"), ("hall", "thermal", "industrial", "r")], REG)
     return readings, reg
 
 
 def test_area_and_month_means(sample):
     readings, reg = sample
-    assert _means(averages.averages_per_area(readings, reg), "area") == {
-        "commercial": (815.0, 67.5, 22.0),
-        "residential": (932.0, 63.0, 24.0),
-        "industrial": (1425.0, 53.0, 15.0),
-    }
-    month = _means(averages.averages_per_month(readings, reg), "month")
-    assert list(month) == ["2021-04"]
-    assert month["2021-04"] == pytest.approx((983.8, 62.8, 21.4))
+    assert _means(averages.averages_per_area(readings, reg), "area") == {"public": (700.0, 50.0, 20.0), "industrial": (800.0, 40.0, 22.0)}
+    months = _means(averages.averages_per_month(readings, reg), "month")
+    assert months == {"2023-12": (400.0, 30.0, 10.0), "2024-01": (pytest.approx(2500 / 3), pytest.approx(160 / 3), 24.0)}
 
 
 def test_both_reports_stack_with_grain(sample):
-    readings, reg = sample
-    rows = averages.sensor_averages(readings, reg).collect()
-    assert sorted((r.grain, r.bucket) for r in rows) == [
-        ("area", "commercial"), ("area", "industrial"), ("area", "residential"), ("month", "2021-04")]
+    rows = averages.sensor_averages(*sample).collect()
+    assert sorted((r.grain, r.bucket) for r in rows) == [("area", "industrial"), ("area", "public"), ("month", "2023-12"), ("month", "2024-01")]
+
+
+def test_means_of_extreme_values_do_not_overflow(spark):
+    top = 2**63 - 1
+    readings = spark.createDataFrame([(top, "roof", 1, 1, "2024-01-01T12:00:00Z", "2024-01-01"), (top, "roof", 1, 1, "2024-01-01T13:00:00Z", "2024-01-01")], RAW)
+    reg = spark.createDataFrame([("roof", "infrared", "public", "p")] * 2, REG)
+    assert _means(averages.averages_per_area(readings, reg), "area")["public"][0] == float(top)
 
 
 # Made-up rule table: registry a -> north, b -> south, c -> NULL area.
@@ -172,5 +164,4 @@ def test_device_gap_days(spark):
         (1, "x", 1, 1, "2024-03-09T00:00:00Z", "2024-03-09"),
     ], RAW))
     reg = spark.createDataFrame([("a", "t", "north", "p"), ("b", "t", "north", "q"), ("c", "t", "east", "r")], REG)
-    out = sorted((r.device, r.gap_date) for r in registry.device_gap_days(cleansed, reg).collect())
-    assert out == [("a", dt.date(2024, 3, 2)), ("a", dt.date(2024, 3, 3))]
+    assert [tuple(r) for r in registry.device_gap_days(cleansed, reg).collect()] == [("a", dt.date(2024, 3, 2), dt.date(2024, 3, 3))]
