@@ -102,4 +102,4 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = identify(docs, labelled_sample(docs, docs, "lang", SAMPLE))
-    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "shares")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

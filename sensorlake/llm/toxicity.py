@@ -93,9 +93,12 @@ class Restorer:
         return max((score + self.chance[a, b, 0], read) for (a, b), (score, read) in paths.items())[1]
 
     def words(self, text: str) -> set[str]:
-        """The distinct words of a text in lower case, and those read from letters that are set apart."""
+        """The distinct words of a text in lower case, and those read from letters that are set apart.
+
+        The first or last letter set apart may be a word of its own, such as "a".
+        """
         text = text.lower()
-        return {*text.split(), *map(self.read, SPACED.findall(text))}
+        return {*text.split(), *(self.read(part) for spaced in SPACED.findall(text) for part in (spaced, spaced[2:], spaced[:-2]))}
 
     def restored(self, word: str) -> str:
         plain = DECORATION.sub("", word).strip(EDGES)
