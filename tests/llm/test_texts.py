@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.llm import fingerprints, language, mixing, near_duplicates, packing, repeated_passages, token_files, toxicity
+from sensorlake.llm.sampling import held_out, labelled_sample
 from sensorlake.llm.tokens import WordEncoder, vocabulary_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -155,3 +156,14 @@ def test_disguised_words_are_restored_and_scored(spark):
     found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).collect()}
     assert all(found[i] == label for i, _, label in rows[:400])
     assert [found[i] for i in range(1001, 1006)] == [1, 1, 1, 0, 0]
+
+
+def test_samples_of_labels(spark):
+    """A common label gives as many documents as asked for, a rare one all it has; null labels and held-out documents give none."""
+    rows = [(i, f"text {i}", None if i % 50 == 1 else "rare" if i % 50 == 0 else "common") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = labelled_sample(docs, docs, "lang", 200)
+    learned = {r.doc_id for r in docs.where(~held_out(F.col("doc_id"))).collect()}
+    assert set(sample.doc_id) <= learned
+    assert sample.lang.value_counts().to_dict() == {"common": 200, "rare": len([i for i in learned if i % 50 == 0])}
+    assert labelled_sample(docs.limit(0), docs.limit(0), "lang", 200).empty
