@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.storage import stored
@@ -77,14 +77,14 @@ def blocked_shares(urls: DataFrame, prior: float = PRIOR, steps: int = STEPS) ->
     labels, blocks = hosts.agg(F.sum("host_labels"), F.sum("host_blocks")).first()
     overall = (blocks or 0) / labels if labels else 0.0
     host_share = (F.col("host_blocks") + prior * overall) / (F.col("host_labels") + prior)
-    siblings = Window.partitionBy("host", "shape", "step")
-    merged = lambda c: F.sum(c).over(siblings)
-    return (
+    smoothed = lambda labels, blocks: (F.col(blocks) + prior * F.col("host_share")) / (F.col(labels) + prior)
+    nodes = (
         nodes.join(hosts.select("host", host_share.alias("host_share")), "host")
         .withColumn("shape", F.size(F.split("template", "/")))
-        .withColumn("step", F.round((F.col("blocks") + prior * F.col("host_share")) / (F.col("labels") + prior) * steps))
-        .select("host", "template", ((merged("blocks") + prior * F.col("host_share")) / (merged("labels") + prior)).alias("blocked"))
+        .withColumn("step", F.round(smoothed("labels", "blocks") * steps))
     )
+    branches = nodes.groupBy("host", "shape", "step").agg(F.sum("labels").alias("all_labels"), F.sum("blocks").alias("all_blocks"))
+    return nodes.join(branches, ["host", "shape", "step"]).select("host", "template", smoothed("all_labels", "all_blocks").alias("blocked"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
