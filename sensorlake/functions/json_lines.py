@@ -44,13 +44,13 @@ def field_kind(name: Column, value: Column) -> Column:
     """Classify one top-level field of a reading object.
 
     Returns 'unexpected_field' for a name outside the five reading fields,
-    'wrong_type' for a measure that is neither null nor an integer, or a device
-    or timestamp that is neither null nor text, and NULL when the field is fine.
+    'wrong_type' for a measure that is neither null nor a 64-bit integer (21.0 is
+    none: it reads as NULL), or a device or timestamp that is neither null nor
+    text, and NULL when the field is fine.
     """
     vtype = F.schema_of_variant(value)
     is_null = vtype == F.lit("VOID")
-    is_integer = vtype.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | vtype.rlike(r"^DECIMAL\(\d+,0\)$")
-    measure_ok = is_null | is_integer
+    measure_ok = is_null | vtype.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     text_ok = is_null | (vtype == F.lit("STRING"))
     return (
         F.when(name.isin(*MEASURES), F.when(~measure_ok, F.lit("wrong_type")))

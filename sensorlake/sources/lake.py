@@ -157,6 +157,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     )
 
 
+def append_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Add rows to a partitioned table; its files stay as they are."""
+    df.write.format(fmt).mode("append").partitionBy(*partition_by).save(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, made current for ``checkpoint()``."""
     sc = spark.sparkContext

@@ -99,6 +99,14 @@ def test_schema_drift_names_fields_and_kinds(spark, zone):
                    (d, "battery", "unexpected_field"): 1}
 
 
+def test_schema_drift_reports_every_number_that_reads_as_null(spark):
+    values = {"21": False, "21.0": True, "100.0": True, "1e2": True, "-5": False, str(2**70): True, "null": False}
+    rows = [(dt.date(2024, 3, 1 + i), f'{{"humidity":{v}}}') for i, v in enumerate(values)]
+    lines = spark.createDataFrame(rows, "received date, line string")
+    found = {r.received.day - 1 for r in landing_schema_drift(lines).collect()}
+    assert found == {i for i, wrong in enumerate(values.values()) if wrong}
+
+
 def test_registry_round_trip_keeps_text(spark, zone):
     stored = jobs.load_device_registry(spark, zone["csv"], zone["settings"]).collect()
     got = Counter(tuple(r) for r in stored)
@@ -175,6 +183,29 @@ def test_daily_merges_equal_a_full_rebuild(spark, zone, workdir):
     assert Counter(jobs.read_cleansed(spark, settings).collect()) == merged
 
 
+def _files(settings):
+    root = settings.path(settings.cleansed_table)
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_merges_append_and_complete_a_stopped_one(spark, zone):
+    settings = zone["settings"]
+    write_day(zone["data"], "2024-03-07", "gw-1-3.json", DAY3)
+    raw = landing.read_landing_readings(spark, zone["data"])
+    day = lambda n: raw.filter(F.col("received") == F.lit(dt.date(2024, 3, n)))
+    incremental.merge_into_cleansed(spark, day(5), settings)
+    first = _files(settings)
+    incremental.merge_into_cleansed(spark, day(6), settings)
+    second = _files(settings)
+    assert first < second
+    # A merge stopped while its files are moved into place leaves only some of them.
+    os.remove(min(second - first))
+    incremental.merge_into_cleansed(spark, day(6), settings)
+    incremental.merge_into_cleansed(spark, day(7), settings)
+    assert first < _files(settings)
+    assert Counter(jobs.read_cleansed(spark, settings).collect()) == Counter(cleanse.cleanse_readings(raw).collect())
+
+
 def test_reprocessing_a_redelivered_day(spark, zone):
     settings = zone["settings"]
     write_day(zone["data"], "2024-03-07", "gw-1-3.json", DAY3)
