@@ -206,6 +206,15 @@ def test_merges_append_and_complete_a_stopped_one(spark, zone):
     assert Counter(jobs.read_cleansed(spark, settings).collect()) == Counter(cleanse.cleanse_readings(raw).collect())
 
 
+def test_merges_in_any_order_keep_the_same_rows(spark, zone):
+    settings = zone["settings"]
+    write_day(zone["data"], "2024-03-07", "gw-1-3.json", DAY3)
+    raw = landing.read_landing_readings(spark, zone["data"])
+    for n in (7, 6, 5):
+        incremental.merge_into_cleansed(spark, raw.filter(F.col("received") == F.lit(dt.date(2024, 3, n))), settings)
+    assert Counter(jobs.read_cleansed(spark, settings).collect()) == Counter(cleanse.cleanse_readings(raw).collect())
+
+
 def test_reprocessing_a_redelivered_day(spark, zone):
     settings = zone["settings"]
     write_day(zone["data"], "2024-03-07", "gw-1-3.json", DAY3)
