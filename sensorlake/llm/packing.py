@@ -142,7 +142,7 @@ class Plan:
             rest = min(count - full * each, each - 1) if full < sequences else 0
             if full:
                 self.put(length, full * each, first, each, self.sequence - free)
-                if free > full and free - each * length:
+                if free - each * length:
                     insort(self.gaps, (free - each * length, first, full))
             if rest:
                 self.put(length, rest, first + full, rest, self.sequence - free)

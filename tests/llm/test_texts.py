@@ -108,6 +108,13 @@ def test_packing_leaves_no_gap(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("counts", [{410: 1_000_000, 400: 1_000_000}, {3000: 300_000, 500: 600_000, 90: 300_000}])
+def test_gaps_of_long_runs_are_filled(counts):
+    plan = packing.Plan(counts)
+    assert plan.ranks == counts
+    assert plan.used <= 1.02 * sum(length * n for length, n in counts.items()) / 4096
+
+
 def test_mix_meets_its_targets(docs, texts, nothing):
     rows = mixing.mix_documents(docs, cycle=(5, 2, 1), total=1.5).collect()
     assert len(rows) == len(texts)
