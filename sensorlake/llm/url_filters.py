@@ -1,8 +1,8 @@
 """Allowing and blocking urls by rules and, where none fits, by the templates of a host's paths.
 
-The urls of each host form a tree of path segments. A segment that takes many
-values below one parent, such as an article's number, becomes a wildcard. Urls that
-a rule judges are the labels: a template's share of blocked labels is smoothed by
+The urls of each host form a tree of path segments. Where a segment takes many
+values below one parent, such as an article's number, the rare ones become a
+wildcard. Urls that a rule judges are the labels: a template's share of blocked labels is smoothed by
 that of its host and of all hosts, sibling templates with like shares are merged,
 and templates that are mostly blocked are rejected. Everything is SQL functions.
 """
@@ -24,9 +24,8 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Segments of a path that templates tell apart; what follows them does not count.
-DEPTH = 3
 #: A parent with n urls has variable segments if it has more distinct ones than this and the root of n.
+#: Those that more urls than the root of n share stay fixed.
 FIXED_CHILDREN = 4
 #: Labels that the smoothing share of the parent weighs.
 PRIOR = 4.0
@@ -52,18 +51,30 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def with_templates(urls: DataFrame, depth: int = DEPTH, fixed_children: int = FIXED_CHILDREN) -> DataFrame:
-    """Adds template: the first segments of the path, with `*` for each variable one."""
-    urls = urls.withColumn("parts", F.array_remove(F.split("path", "/"), "")).withColumn("template", F.lit(""))
-    for level in range(1, depth + 1):
-        urls = urls.withColumn("part", F.try_element_at("parts", F.lit(level)))
-        children = urls.where("part is not null").groupBy("host", "template", "part").agg(F.count("*").alias("n"))
-        variable = children.groupBy("host", "template").agg(
-            (F.count("*") > F.lit(fixed_children) + F.sqrt(F.sum("n"))).alias("variable"))
-        urls = urls.join(variable, ["host", "template"], "left").withColumn(
-            "template", F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("variable"), "*").otherwise(F.col("part"))))
-        ).drop("variable")
-    return urls.drop("parts", "part")
+def with_templates(urls: DataFrame, tree: str, name: str, fixed_children: int = FIXED_CHILDREN) -> DataFrame:
+    """Adds `name`: the segments of the path, with `*` for each variable one among the urls of equal `tree`.
+
+    Each pass decides one more segment of the paths that are still open. Below a
+    parent with a single path or too few urls nothing can vary, so the rest is kept.
+    """
+    columns = [*urls.columns, name]
+    rest, digest = F.array_join("parts", "/"), F.xxhash64("parts")
+    under = urls.withColumn("parts", F.array_remove(F.split("path", "/"), "")).withColumn(name, F.lit(""))
+    done, under = under.where(F.size("parts") == 0).select(columns), under.where(F.size("parts") > 0)
+    while not under.isEmpty():
+        under = under.withColumn("part", F.element_at("parts", 1))
+        children = under.groupBy(tree, name, "part").agg(F.count("*").alias("n"), F.min(digest).alias("least"), F.max(digest).alias("most"))
+        parents = children.groupBy(tree, name).agg(F.count("*").alias("children"), F.sum("n").alias("urls"), F.min("least").alias("first"), F.max("most").alias("last"))
+        root = F.sqrt("urls")
+        judged = children.join(parents, [tree, name]).select(
+            tree, name, "part",
+            ((F.col("children") > fixed_children + root) & (F.col("n") <= root)).alias("variable"),
+            ((F.col("urls") <= fixed_children + 1) | (F.col("first") == F.col("last"))).alias("settled"))
+        longer = F.concat(name, F.lit("/"), F.when(F.col("settled"), rest).when(F.col("variable"), "*").otherwise(F.col("part")))
+        left = F.when(F.col("settled"), F.slice("parts", 1, 0)).otherwise(F.slice("parts", 2, F.size("parts")))
+        level = stored(under.join(judged, [tree, name, "part"]).select(*urls.columns, longer.alias(name), left.alias("parts")), "url-templates")
+        done, under = done.union(level.where(F.size("parts") == 0).select(columns)), level.where(F.size("parts") > 0)
+    return done
 
 
 def blocked_shares(urls: DataFrame, prior: float = PRIOR, steps: int = STEPS) -> DataFrame:
@@ -95,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    urls = stored(with_templates(parsed.select("page_id", "host", "path", "fit.rule", "fit.verdict")), "url-templates")
+    urls = with_templates(stored(parsed.select("page_id", "host", "path", "fit.rule", "fit.verdict"), "urls"), "host", "template")
     judged = F.coalesce("verdict", F.when(F.col("blocked") > 0.5, "block").otherwise("allow"))
     return urls.join(blocked_shares(urls), ["host", "template"]).select("page_id", "host", "path", "rule", judged.alias("verdict"), "template", "blocked")
 

@@ -43,3 +43,13 @@ def test_rules_and_templates(spark):
     assert (found[1].verdict, found[8].verdict) == ("block", "allow")
     assert found[100].template == "/xx/*" and found[100].verdict == "block"
     assert url_filters.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_templates_tell_deep_and_busy_branches_apart(spark):
+    """Fixed segments stay apart among many variable ones, and below any number of others."""
+    paths = [f"/u/v/w/x/{part}/{i}" for part in ("ads", "news") for i in range(40)] + [f"/u/v/w/x/{i}/0" for i in range(40)]
+    rows = [(i, f"http://a.com{path}") for i, path in enumerate(paths)]
+    rules = (("a.com", "/u/v/w/x/ads/1", "block"), ("a.com", "/u/v/w/x/news/1", "allow"))
+    found = {r.page_id: r for r in url_filters.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert [found[i].template for i in (0, 40, 80)] == ["/u/v/w/x/ads/*", "/u/v/w/x/news/*", "/u/v/w/x/*/0"]
+    assert [found[i].verdict for i in (0, 40, 80)] == ["block", "allow", "allow"]
