@@ -2,9 +2,10 @@
 
 The urls of each host form a tree of path segments. Where a segment takes many
 values below one parent, such as an article's number, the rare ones become a
-wildcard. Urls that a rule judges are the labels: a template's share of blocked labels is smoothed by
-that of its host and of all hosts, sibling templates with like shares are merged,
-and templates that are mostly blocked are rejected. Everything is SQL functions.
+wildcard. Urls that a rule judges are the labels: templates of a host with like shares
+of blocked labels are merged, and those that are mostly blocked are rejected. A
+template without labels is not, unless its whole host has none: then the labels of the
+same paths on other hosts decide. Everything is SQL functions.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ RULES = (
 #: A parent with n urls has variable segments if it has more distinct ones than this and the root of n.
 #: Those that more urls than the root of n share stay fixed.
 FIXED_CHILDREN = 4
-#: Labels that the smoothing share of the parent weighs.
+#: Labels that the half weighs to which shares are drawn.
 PRIOR = 4.0
 #: Siblings whose smoothed shares of blocked labels round to the same of so many steps are one branch.
 STEPS = 10
@@ -77,25 +78,29 @@ def with_templates(urls: DataFrame, tree: str, name: str, fixed_children: int =
     return done
 
 
-def blocked_shares(urls: DataFrame, prior: float = PRIOR, steps: int = STEPS) -> DataFrame:
-    """host, template and blocked: each template's smoothed share of blocked labels.
+def blocked_share(labels: str, blocks: str, prior: float = PRIOR) -> Column:
+    """The share of blocked labels, drawn to a half where there are few; null without labels."""
+    return F.when(F.col(labels) > 0, (F.col(blocks) + prior / 2) / (F.col(labels) + prior))
 
-    `urls` has host, template and verdict, which is null for urls without a label.
+
+def with_blocked_shares(urls: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Adds blocked: the share of blocked labels of each url's template, or null if there is none to go by.
+
+    `urls` has host, template, common_template and verdict, which is null for urls
+    without a label. Labels of a host's other branches say nothing about a template.
+    Hosts without any label go by the labels of their common templates.
     """
     counts = (F.count("verdict").alias("labels"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocks"))
-    nodes = urls.groupBy("host", "template").agg(*counts)
-    hosts = nodes.groupBy("host").agg(F.sum("labels").alias("host_labels"), F.sum("blocks").alias("host_blocks"))
-    labels, blocks = hosts.agg(F.sum("host_labels"), F.sum("host_blocks")).first()
-    overall = (blocks or 0) / labels if labels else 0.0
-    host_share = (F.col("host_blocks") + prior * overall) / (F.col("host_labels") + prior)
-    smoothed = lambda labels, blocks: (F.col(blocks) + prior * F.col("host_share")) / (F.col(labels) + prior)
-    nodes = (
-        nodes.join(hosts.select("host", host_share.alias("host_share")), "host")
-        .withColumn("shape", F.size(F.split("template", "/")))
-        .withColumn("step", F.round(smoothed("labels", "blocks") * steps))
-    )
+    nodes = urls.groupBy("host", "template").agg(*counts).withColumn("shape", F.size(F.split("template", "/")))
+    nodes = nodes.where("labels > 0").withColumn("step", F.round(blocked_share("labels", "blocks") * steps))
     branches = nodes.groupBy("host", "shape", "step").agg(F.sum("labels").alias("all_labels"), F.sum("blocks").alias("all_blocks"))
-    return nodes.join(branches, ["host", "shape", "step"]).select("host", "template", smoothed("all_labels", "all_blocks").alias("blocked"))
+    own = nodes.join(branches, ["host", "shape", "step"]).select("host", "template", blocked_share("all_labels", "all_blocks").alias("own"))
+    known = nodes.select("host", F.lit(True).alias("known")).distinct()
+    common = urls.groupBy("common_template").agg(*counts).select("common_template", blocked_share("labels", "blocks").alias("common"))
+    return (
+        urls.join(own, ["host", "template"], "left").join(known, "host", "left").join(common, "common_template")
+        .withColumn("blocked", F.when(F.col("known"), F.col("own")).otherwise(F.col("common")))
+    )
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -106,9 +111,10 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    urls = with_templates(stored(parsed.select("page_id", "host", "path", "fit.rule", "fit.verdict"), "urls"), "host", "template")
+    urls = stored(parsed.select("page_id", "host", "path", "fit.rule", "fit.verdict", F.lit("").alias("all_hosts")), "urls")
+    urls = with_templates(with_templates(urls, "host", "template"), "all_hosts", "common_template")
     judged = F.coalesce("verdict", F.when(F.col("blocked") > 0.5, "block").otherwise("allow"))
-    return urls.join(blocked_shares(urls), ["host", "template"]).select("page_id", "host", "path", "rule", judged.alias("verdict"), "template", "blocked")
+    return with_blocked_shares(urls).select("page_id", "host", "path", "rule", judged.alias("verdict"), "template", "blocked")
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

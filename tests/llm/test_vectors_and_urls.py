@@ -41,10 +41,18 @@ def test_rules_and_templates(spark):
     assert {i: found[i].rule for i in urls} == {1: "example.org/es/", 2: "example.org/en/1", 3: None, 4: "com/de/", 5: "org/", 6: None, 7: None, 8: "org/", 9: "com/fr/", 10: None}
     assert (found[1].host, found[1].path, found[6].host, found[7].path) == ("a.example.org", "/es/1", "", "")
     assert (found[1].verdict, found[8].verdict) == ("block", "allow")
-    assert found[100].template == "/xx/*" and found[100].verdict == "block"
+    assert found[100].template == "/xx/*" and found[100].verdict == "allow"
     assert url_filters.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_templates_without_labels(spark):
+    """A host's blocked branches do not block its others; a host without labels goes by the same paths elsewhere."""
+    paths = [f"http://{host}/{part}/{i}" for host, n in (("shop.com", 30), ("a.net", 20), ("b.net", 3)) for part in ("de", "en", "fr") for i in range(n * (3 if part == "de" else 1))]
+    found = url_filters.judge_urls(spark.createDataFrame(list(enumerate(paths)), "page_id long, url string")).collect()
+    assert len(found) == len(paths)
+    assert {(r.host, r.path[:3], r.verdict) for r in found} == {(h, f"/{p}", "block" if p == "de" else "allow") for h in ("shop.com", "a.net", "b.net") for p in ("de", "en", "fr")}
+
+
 def test_templates_tell_deep_and_busy_branches_apart(spark):
     """Fixed segments stay apart among many variable ones, and below any number of others."""
     paths = [f"/u/v/w/x/{part}/{i}" for part in ("ads", "news") for i in range(40)] + [f"/u/v/w/x/{i}/0" for i in range(40)]
