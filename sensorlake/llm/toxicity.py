@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ BEGINNINGS = (4, 5, 6)
 LEAST = 8
 #: Words that a Python worker keeps with their scores; when there are more, it starts anew.
 KEPT_WORDS = 1_000_000
-SPACED = re.compile(r"(?<!\S)(?:[^\s,;:][ ._*-]){3,}[^\s,;:](?!\S)")
-DISGUISED = re.compile(r"(.)\1\1|[^\W\d_][\d@$!+|(€._*-]+[^\W\d_]|[\d@$!+|(€][^\W\d_]{2}|[^\W\d_]{2}[\d@$!+|(€]")
+SPACED = re.compile(r"""(?<![^\s"'(\[{<])(?:[^\s,;:][ ._*-]){2,}[^\s,;:](?![^\s.,;:?!"')\]}>])""")
+DISGUISED = re.compile(r"([^\W\d_])\1|[\d@$!+|(€]|[^\W\d_][._*-]+[^\W\d_]")
 DECORATION = re.compile(r"([^\w\s])\1\1+")
 EDGES = "\"'.,;:?!()[]{}<>*_~-"
 
@@ -73,14 +74,17 @@ class Restorer:
         pairs = (counts.sum(0) + 0.5) / (counts.sum((0, 1)) * 0 + counts.sum((0, 2))[:, None] + 0.5 * SYMBOLS)
         self.chance = np.log((counts + 20 * pairs[None]) / (counts.sum(2)[:, :, None] + 20))
 
-    def read(self, word: str) -> str:
-        """The best path through the word's lattice; its states are the last two symbols."""
+    def read(self, word: str, whole: bool = False) -> str:
+        """The best path through the word's lattice; its states are the last two symbols.
+
+        With `whole`, no sign that can stand for a letter is taken for an added one.
+        """
         paths = {(0, 0): (0.0, "")}
         for i, c in enumerate(word):
             if c.isalpha():
                 arcs = [(c, 0.0)] + [("", ADDED)] * (i > 0 and word[i - 1] == c)
             else:
-                arcs = [("", ADDED)] + [(x, REPLACED) for x in LOOK_ALIKES.get(c, "")]
+                arcs = [("", ADDED)] * (not whole or c not in LOOK_ALIKES) + [(x, REPLACED) for x in LOOK_ALIKES.get(c, "")]
             best: dict = {}
             for (a, b), (score, read) in paths.items():
                 for letter, cost in arcs:
@@ -100,9 +104,20 @@ class Restorer:
         text = text.lower()
         return {*text.split(), *(self.read(part) for spaced in SPACED.findall(text) for part in (spaced, spaced[2:], spaced[:-2]))}
 
-    def restored(self, word: str) -> str:
-        plain = DECORATION.sub("", word).strip(EDGES)
-        return self.read(DECORATION.sub("", word)) if DISGUISED.search(plain) else plain
+    def readings(self, word: str) -> set[str]:
+        """The word as it stands and, if it may be disguised, what it may stand for.
+
+        Short words such as "a" are likelier than longer ones whatever signs follow, so
+        the reading that keeps all signs counts too, except for numbers.
+        """
+        bare = DECORATION.sub("", word)
+        plain = bare.strip(EDGES)
+        found = {plain}
+        if DISGUISED.search(bare):
+            found.add(self.read(bare))
+            if not plain.isdecimal() and any(c in LOOK_ALIKES for c in plain):
+                found.add(self.read(plain, whole=True))
+        return found
 
 
 class WordChances(dict):
@@ -112,7 +127,7 @@ class WordChances(dict):
         self.restorer, self.chances = restorer, chances
 
     def __missing__(self, word: str) -> float:
-        found = self[word] = max((self.chances.get(x, 0.0) for x in features(self.restorer.restored(word))), default=0.0)
+        found = self[word] = max((self.chances.get(x, 0.0) for w in self.restorer.readings(word) for x in features(w)), default=0.0)
         return found
 
 
@@ -123,9 +138,10 @@ class Toxicity:
         """`sample` has text and toxic. Near copies of one text count once, so its other words do not look toxic."""
         self.restorer = restorer
         seen: set = set()
+        readings = cache(restorer.readings)
         toxic, clean = Counter(), Counter()
         for text, label in zip(sample.text, sample.toxic):
-            words = set(map(restorer.restored, restorer.words(text)))
+            words = set().union(*map(readings, restorer.words(text)))
             marks = phrase_marks(text)
             copy = bool(marks & seen)
             seen |= marks

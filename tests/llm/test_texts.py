@@ -165,6 +165,18 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [found[i] for i in range(1001, 1006)] == [1, 1, 1, 0, 0]
 
 
+def test_short_and_slight_disguises_are_restored(spark):
+    """The toxic words, "vob" and "sorg", are made-up ones."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(words(rng, 40) + [("vob", "sorg")[i % 8 == 0]] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    disguised = ["s o r g.", "s o r g, you", "(s o r g)", "v o b", "v o b!", "vvob", "sorrg", "v08", "$0rg", "5org!", "$0|2g sorgg"]
+    rows += [(1000 + i, f"abc {t}", None) for i, t in enumerate(disguised)] + [(2000 + i, t, None) for i, t in enumerate(["108 in 2024", "a b c", "(abba) (bee)!"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).collect()}
+    assert {t: found[1000 + i] for i, t in enumerate(disguised)} == dict.fromkeys(disguised, 1)
+    assert [found[2000 + i] for i in range(3)] == [0, 0, 0]
+
+
 def test_samples_of_labels(spark):
     """A common label gives as many documents as asked for, a rare one all it has; null labels and held-out documents give none."""
     rows = [(i, f"text {i}", None if i % 50 == 1 else "rare" if i % 50 == 0 else "common") for i in range(5000)]
