@@ -33,9 +33,17 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; where it takes a part, that is rounded."""
-    taken = mixing.mix_documents(docs).where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return docs.join(taken.where("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Documents as often as the mix takes them; where it takes a part, the last copy ends after those words."""
+    taken = mixing.mix_documents(docs).where("taken > 0").select("doc_id", "size", "taken")
+    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{mixing.WORD}"), F.lit(0))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    part = F.array_join(F.slice(words, F.lit(1), left.cast("int")), "")
+    return (
+        docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+        .withColumn("n_chars", F.when(left < F.col("size"), F.length(part).cast("long")).otherwise(F.col("n_chars")))
+        .withColumn("text", F.when(left < F.col("size"), part).otherwise(F.col("text")))
+        .select(docs.columns)
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

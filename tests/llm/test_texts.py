@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sensorlake.llm import fingerprints, language, mixing, near_duplicates, packing, repeated_passages, token_files, toxicity
 from sensorlake.llm.sampling import held_out, labelled_sample
 from sensorlake.llm.tokens import WordEncoder, vocabulary_path
@@ -128,6 +129,15 @@ def test_mix_meets_its_targets(docs, texts, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_mixed_documents_hold_the_words_taken(spark, docs, texts):
+    taken = {r.doc_id: r.taken for r in mixing.mix_documents(docs).collect() if r.taken}
+    found: dict = {}
+    for r in corpus_pipeline.mix_sources(spark, docs, "").collect():
+        assert texts[r.doc_id // 7].startswith(r.text)
+        found[r.doc_id] = found.get(r.doc_id, 0) + len(r.text.encode().split())
+    assert found == taken
+
+
 def test_fingerprints(spark):
     rng = random.Random(8)
     a, b = words(rng, 2000), words(rng, 1000)
