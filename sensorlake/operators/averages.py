@@ -27,6 +27,8 @@ from sensorlake.schemas import MEASURES
 
 # Sums of 64-bit integers outgrow 64 bits.
 WIDE_INTEGER = "decimal(19,0)"
+# Rows behind a partial sum.
+ROWS = "_cnt_rows"
 
 
 def _sum_col(m: str) -> str:
@@ -38,8 +40,8 @@ def _cnt_col(m: str) -> str:
 
 
 def measure_partials(readings: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """Per device and ``by`` keys: sum and non-NULL count of each measure."""
-    aggs = []
+    """Per device and ``by`` keys: the rows, and sum and non-NULL count of each measure."""
+    aggs = [F.count(F.lit(1)).alias(ROWS)]
     for m in MEASURES:
         aggs += [F.sum(F.col(m).cast(WIDE_INTEGER)).alias(_sum_col(m)), F.count(m).alias(_cnt_col(m))]
     return readings.groupBy(F.col("device"), *by).agg(*aggs)
@@ -56,7 +58,7 @@ def weighted_partials(partials: DataFrame, listings: DataFrame) -> DataFrame:
     n = F.col("_listings")
     keep = [c for c in joined.columns if c not in ("device", "code", "_listings")
             and not c.startswith("_sum_") and not c.startswith("_cnt_")]
-    weighted = []
+    weighted = [(F.col(ROWS) * n).alias(ROWS)]
     for m in MEASURES:
         weighted += [(F.col(_sum_col(m)) * n).cast("decimal(38,0)").alias(_sum_col(m)), (F.col(_cnt_col(m)) * n).alias(_cnt_col(m))]
     return joined.select(*keep, *weighted)

@@ -20,15 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from sensorlake.functions.time import as_date, lag_days, local_date, month_label, parse_instant
-from sensorlake.schemas import MEASURES
-from sensorlake.sources.lake import materialize
+from sensorlake.schemas import MEASURES, READING_COLUMNS
 
 KEY = ("device", "timestamp")
 INSTANT = "_instant"
-ROW_ID = "_row_id"
+#: Equal copies that one task writes out at a time.
+COPIES_AT_ONCE = 1 << 16
 
 
 def with_date_received(readings: DataFrame) -> DataFrame:
@@ -127,65 +126,50 @@ def classify_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str
     return r.withColumn("_status", status)
 
 
-def with_row_ids(readings: DataFrame) -> DataFrame:
-    """The readings plus ``_row_id``, an id that stays the same every time the frame is read.
+def copies_per_key(classified: DataFrame) -> DataFrame:
+    """Per (device, timestamp) of on-time readings: the smallest copy and how many there are.
 
-    Copies of one reading are told apart by where they are stored.  For
-    Parquet files the id is the row's position in its file plus two
-    independent hashes of the file path (96 bits, so two files never share
-    an id in practice); it does not depend on how the files are split into
-    tasks, so recomputation after a lost executor gives the same ids.  Other
-    inputs get ``monotonically_increasing_id`` once and are written under the
-    checkpoint folder, so every later read sees the same ids.
+    Takes the result of :func:`classify_readings`.  ``_best`` holds the columns of the copy
+    that :func:`cleanse_readings` keeps, the spelling of its time in ``_text``.
     """
-    path = F.col("_metadata.file_path")
-    try:
-        return readings.withColumn(ROW_ID, F.struct(
-            F.xxhash64(path).alias("file"), F.hash(path).alias("file_check"),
-            F.col("_metadata.row_index").alias("row")))
-    except AnalysisException:
-        pass  # not a Parquet file scan: fall back to a written copy
-    staged, _ = materialize(readings.withColumn(ROW_ID, F.monotonically_increasing_id()))
-    return staged
+    copy = F.struct(*_copy_columns(classified)).alias("_best")
+    timely = classified.filter(F.col("_status") == "on_time").select(F.col("device"), F.col(INSTANT).alias("timestamp"), copy)
+    return timely.groupBy(*KEY).agg(F.min("_best").alias("_best"), F.count(F.lit(1)).alias("_copies"))
 
 
-def tag_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
-    """Raw readings with instant, status and a stable row id (see :func:`with_row_ids`)."""
-    return classify_readings(with_row_ids(readings), max_lateness_days, zone)
+def _copy_columns(classified: DataFrame) -> list[Column]:
+    cols = _survivor_order([c for c in classified.columns if c not in (INSTANT, "_status")])
+    return [F.col(c) for c in cols] + [F.col("timestamp").alias("_text")]
 
 
-def survivors_with_ids(tagged: DataFrame) -> DataFrame:
-    """One row per on-time key: the cleansed reading plus the id of the row it came from.
+def kept_copies(keys: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+    """The cleansed readings of :func:`copies_per_key`."""
+    return keys.select(*[F.col(c) if c in KEY else F.col("_best")[c].alias(c) for c in columns])
 
-    Columns: the raw reading columns (timestamp as the instant) and ``_row_id``.
-    The survivor is the one :func:`cleanse_readings` keeps; the id only breaks
-    ties between copies with equal values.
+
+def rejected_given(classified: DataFrame, spare: DataFrame) -> DataFrame:
+    """Readings that are not kept, with their reason.
+
+    ``spare`` holds the keys (device, timestamp) with copies to reject.  Of copies equal to
+    ``_best`` one is kept; where that is NULL, none is.  Equal copies are counted and written
+    out again, so they need no identity, and a copy that fills most of the table is spread
+    over tasks.
     """
-    cols = [c for c in tagged.columns if c not in (INSTANT, "_status", ROW_ID)]
-    order = [c for c in ("received", *MEASURES) if c in cols]
-    order += [c for c in cols if c not in order and c not in KEY] + [ROW_ID]
-    timely = tagged.filter(F.col("_status") == "on_time")
-    best = timely.groupBy(F.col("device"), F.col(INSTANT).alias("timestamp")).agg(
-        F.min(F.struct(*order)).alias("_best")
-    )
-    return best.select(*[F.col(c) if c in KEY else F.col("_best")[c].alias(c) for c in cols],
-                       F.col("_best")[ROW_ID].alias(ROW_ID))
-
-
-def rejected_given_survivors(tagged: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Rows of ``tagged`` that are not survivors, with reason, columns as in the input."""
-    out_cols = [c for c in tagged.columns if c not in (INSTANT, "_status", ROW_ID)]
-    dropped = tagged.filter(F.col("_status") != "on_time").select(*out_cols, F.col("_status").alias("reason"))
-    timely = tagged.filter(F.col("_status") == "on_time")
-    keep = survivors.select(F.col("device").alias("_k_device"), F.col("timestamp").alias("_k_instant"),
-                            F.col(ROW_ID).alias("_keep_id"))
-    cond = timely["device"].eqNullSafe(keep["_k_device"]) & (timely[INSTANT] == keep["_k_instant"])
-    duplicates = (
-        timely.join(keep, cond, "inner")
-        .filter(F.col(ROW_ID) != F.col("_keep_id"))
-        .select(*out_cols, F.lit("duplicate").alias("reason"))
+    out = [c for c in classified.columns if c not in (INSTANT, "_status")]
+    dropped = classified.filter(F.col("_status") != "on_time").select(*out, F.col("_status").alias("reason"))
+    keys = spare.select(F.col("device").alias("_device"), F.col("timestamp").alias("_timestamp"), F.col("_best").alias("_kept"))
+    same_key = F.col("device").eqNullSafe(F.col("_device")) & (F.col(INSTANT) == F.col("_timestamp"))
+    kept = F.col("_kept").isNotNull() & (F.struct(*_copy_columns(classified)) == F.col("_kept"))
+    counted = (
+        classified.filter(F.col("_status") == "on_time").join(keys, same_key)
+        .groupBy(*out, kept.alias("_one_kept")).agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_copies", F.col("_copies") - F.col("_one_kept").cast("int"))
+        .filter(F.col("_copies") > 0)
     )
-    return dropped.unionByName(duplicates)
+    parts = counted.withColumn("_part", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {COPIES_AT_ONCE})")))
+    each = F.expr(f"sequence(1, least({COPIES_AT_ONCE}, _copies - _part * {COPIES_AT_ONCE}))")
+    copies = parts.repartition("device", "timestamp", "_part").withColumn("_copy", F.explode(each))
+    return dropped.unionByName(copies.select(*out, F.lit("duplicate").alias("reason")))
 
 
 def rejected_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
@@ -195,14 +179,10 @@ def rejected_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str
     beyond the one kept for their key.  Each input row is either kept by
     :func:`cleanse_readings` or returned here, exactly once.
 
-    Copies are told apart by a row id, and the survivor of each key is found
-    with a map-side combined aggregate; duplicates are then the on-time rows
-    whose id differs from their key's survivor.  That final join is on the key,
-    so a hot key is split across tasks by adaptive skew-join handling instead of
-    being sorted whole in one task as a window would.
+    Readings are joined only to keys that have more than one copy.
     """
-    tagged = tag_readings(readings, max_lateness_days, zone)
-    return rejected_given_survivors(tagged, survivors_with_ids(tagged))
+    classified = classify_readings(readings, max_lateness_days, zone)
+    return rejected_given(classified, copies_per_key(classified).filter(F.col("_copies") > 1))
 
 
 def conflicting_duplicates(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:

@@ -16,60 +16,64 @@ pass over the cleansed table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.operators.averages import both_reports, monthly_weighted, reports_from_weighted
 from sensorlake.operators.cleanse import (
+    classify_readings,
     cleanse_readings,
+    copies_per_key,
     event_date,
-    rejected_given_survivors,
-    survivors_with_ids,
-    tag_readings,
+    kept_copies,
+    rejected_given,
 )
 from sensorlake.operators.landing import malformed_lines
 from sensorlake.schemas import (
     CLEANSED_READING_SCHEMA,
     EVENT_DATE,
-    RAW_READING_SCHEMA,
     READING_COLUMNS,
     REGISTRY_COLUMNS,
-    REGISTRY_SCHEMA,
 )
 from sensorlake.settings import LakeSettings
 from sensorlake.sources.landing import read_landing_lines, read_landing_readings, read_registry_csv
 from sensorlake.sources.lake import (
-    delete_path,
     materialize,
     overwrite_keeping_schema,
     overwrite_table,
     read_table,
+    remove_made,
+    replace_partitions,
 )
 
 ARRIVAL = "received"
+VALID_FROM = "valid_from"
+STORED_CLEANSED_SCHEMA = T.StructType(CLEANSED_READING_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType())])
 
 
 # ---------------------------------------------------------------- table reads
 
-def read_registry(spark: SparkSession, settings: LakeSettings) -> DataFrame:
-    """The stored registry, four text columns in file order."""
-    df = read_table(spark, settings.path(settings.registry_table), settings.table_format, REGISTRY_SCHEMA)
-    return df.select(*REGISTRY_COLUMNS)
+def read_registry(spark: SparkSession, settings: LakeSettings, all_columns: bool = False,
+                  version: int | None = None) -> DataFrame:
+    """The stored registry: its four text columns, with ``all_columns`` those that its file had besides."""
+    df = read_table(spark, settings.path(settings.registry_table), settings.table_format, version=version)
+    return df.select(*REGISTRY_COLUMNS, *[f"`{c}`" for c in df.columns if c not in REGISTRY_COLUMNS and all_columns])
 
 
-def read_raw_archive(spark: SparkSession, settings: LakeSettings) -> DataFrame:
+def read_raw_archive(spark: SparkSession, settings: LakeSettings, version: int | None = None) -> DataFrame:
     """The stored raw readings, timestamp still text."""
-    df = read_table(spark, settings.path(settings.raw_table), settings.table_format, RAW_READING_SCHEMA)
-    return df.select(*READING_COLUMNS)
+    return read_table(spark, settings.path(settings.raw_table), settings.table_format, version=version).select(*READING_COLUMNS)
 
 
-def read_cleansed(spark: SparkSession, settings: LakeSettings, with_event_date: bool = False) -> DataFrame:
+def read_cleansed(spark: SparkSession, settings: LakeSettings, with_event_date: bool = False,
+                  version: int | None = None) -> DataFrame:
     """The stored cleansed readings; ``event_date`` is the partition column."""
-    schema = T.StructType(CLEANSED_READING_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType())])
-    df = read_table(spark, settings.path(settings.cleansed_table), settings.table_format, schema)
-    cols = list(READING_COLUMNS) + ([EVENT_DATE] if with_event_date else [])
-    return df.select(*cols)
+    df = read_table(spark, settings.path(settings.cleansed_table), settings.table_format, version=version)
+    return df.select(*READING_COLUMNS, *([EVENT_DATE] if with_event_date else []))
 
 
 def read_reports(spark: SparkSession, settings: LakeSettings) -> DataFrame:
@@ -87,6 +91,18 @@ def write_registry(registry: DataFrame, settings: LakeSettings) -> None:
                     [settings.registry_partition_column])
 
 
+def keep_registry_version(registry: DataFrame, valid_from: dt.datetime, settings: LakeSettings) -> None:
+    """Add the registry to its history as the one that holds from an instant on.
+
+    A version with the same start is replaced; all others stay as they are.  A time without
+    a zone is UTC.
+    """
+    instant = valid_from.replace(tzinfo=valid_from.tzinfo or dt.timezone.utc).astimezone(dt.timezone.utc)
+    start = instant.strftime("%Y-%m-%dT%H:%M:%S.%fZ").rjust(27, "0")
+    dated = registry.select(*REGISTRY_COLUMNS, F.lit(start).alias(VALID_FROM))
+    replace_partitions(dated, settings.path(settings.registry_history_table), VALID_FROM, [start], settings.table_format)
+
+
 def write_raw_archive(raw: DataFrame, settings: LakeSettings) -> None:
     """Replace the raw archive, refusing rows whose schema differs from the stored one.
 
@@ -110,21 +126,27 @@ def write_cleansed(cleansed: DataFrame, settings: LakeSettings) -> None:
     table gets about one file per date and task instead of one per date and
     shuffle partition.
     """
-    dated = with_event_date(cleansed, settings).hint("rebalance", EVENT_DATE)
+    dated = with_event_date(cleansed.select(*READING_COLUMNS), settings).hint("rebalance", EVENT_DATE)
     overwrite_table(dated, settings.path(settings.cleansed_table), settings.table_format, [EVENT_DATE])
 
 
 # ---------------------------------------------------------------- jobs
 
-def load_device_registry(spark: SparkSession, registry_csv_path: str, settings: LakeSettings) -> DataFrame:
+def load_device_registry(spark: SparkSession, registry_csv_path: str, settings: LakeSettings,
+                         valid_from: dt.datetime | None = None) -> DataFrame:
     """Load the registry CSV into the registry table partitioned by area.
 
-    Codes stay text; repeated codes are kept as they are.  Rows, schema and
-    area folders of any earlier registry are replaced.  An empty area is
-    stored as NULL, since a folder name cannot hold an empty value.
+    Codes stay text; repeated codes are kept as they are, and so are columns beyond the
+    four that the reports use.  Rows, schema and partitions of any earlier registry are
+    replaced.  An empty area is stored as NULL, since a folder name cannot hold an empty
+    value.  With ``valid_from`` the registry also joins the history of
+    :func:`keep_registry_version`.
     """
-    write_registry(read_registry_csv(spark, registry_csv_path), settings)
-    return read_registry(spark, settings)
+    write_registry(read_registry_csv(spark, registry_csv_path, all_columns=True), settings)
+    stored = read_registry(spark, settings)
+    if valid_from is not None:
+        keep_registry_version(stored, valid_from, settings)
+    return stored
 
 
 def archive_landing_readings(spark: SparkSession, data_path: str, settings: LakeSettings) -> DataFrame:
@@ -136,26 +158,33 @@ def archive_landing_readings(spark: SparkSession, data_path: str, settings: Lake
 def cleanse_archive(spark: SparkSession, settings: LakeSettings, quarantine: bool = True) -> DataFrame:
     """Rebuild the cleansed table (and the quarantine) from the raw archive alone.
 
-    With the quarantine, the dedup aggregate runs once: its survivors, tagged
-    with the id of the row each came from, are written under the checkpoint
-    folder, then become the cleansed table and decide which copies are
-    rejected as duplicates.
+    With the quarantine, the dedup aggregate runs once: the kept copy and the number of
+    copies of each key are written under the checkpoint folder, then become the cleansed
+    table and tell which keys have copies to reject.
     """
     archived = read_raw_archive(spark, settings)
     if not quarantine:
         write_cleansed(cleanse_readings(archived, settings.max_lateness_days, settings.zone), settings)
         return read_cleansed(spark, settings)
-    tagged = tag_readings(archived, settings.max_lateness_days, settings.zone)
-    survivors, folder = materialize(survivors_with_ids(tagged), settings.table_format)
+    classified = classify_readings(archived, settings.max_lateness_days, settings.zone)
+    keys, folder = materialize(copies_per_key(classified), settings.table_format)
     try:
-        write_cleansed(survivors.select(*READING_COLUMNS), settings)
-        rejected = rejected_given_survivors(tagged, survivors)
-        overwrite_table(rejected, settings.path(settings.rejected_table), settings.table_format)
+        write_cleansed(kept_copies(keys), settings)
+        write_rejected(rejected_given(classified, keys.filter(F.col("_copies") > 1)), settings)
     finally:
-        delete_path(spark, folder)
+        remove_made(spark, folder)
     return read_cleansed(spark, settings)
 
 
+def write_rejected(rejected: DataFrame, settings: LakeSettings, days: list[dt.date] | None = None) -> None:
+    """Replace the quarantine, or its rows of some arrival dates; it is partitioned by those."""
+    path, rows = settings.path(settings.rejected_table), rejected.hint("rebalance", ARRIVAL)
+    if days is None:
+        overwrite_table(rows, path, settings.table_format, [ARRIVAL])
+    else:
+        replace_partitions(rows, path, ARRIVAL, [d.isoformat() for d in days], settings.table_format)
+
+
 def ingest_readings(spark: SparkSession, data_path: str, settings: LakeSettings,
                     quarantine: bool = True) -> DataFrame:
     """Landing JSON -> raw archive -> cleansed table; returns the cleansed table.

@@ -1,114 +1,288 @@
-"""Lake tables: folders of columnar files addressed as ``<lake>/<name>``.
+"""Lake tables: one folder per table, holding numbered versions of its rows.
 
-Tables are plain path-addressed data sources (Parquet by default; any format
-Spark can read and write, such as Delta when its package is installed, can be
-passed as ``fmt``).  Writers replace a table's rows and schema, replace only
-the partitions present in the new rows, or refuse a write whose schema
-differs from the stored one.
+Layout::
+
+    <table>/_write=<id>/<column>=<value>/<files>   rows of one write, never changed afterwards
+    <table>/_versions/<number>                     names the folders that make up a version
+
+Every write puts its rows into a new folder and then adds a version that names it, next to
+the folders that it keeps from the version before. The version's file appears under its
+name whole or not at all, so a table opened at any moment shows one complete version, and a
+write that fails or is stopped leaves the earlier one as it was. Frames read from a table
+stay valid while the table is written, as no write touches the files of another.
+
+A table has one writer at a time; of two that start from the same version, the second is
+refused. Earlier versions can be read by number until :func:`clean_up` retires them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+WRITE = "_write"
+VERSIONS = "_versions"
+#: Names the first version that can still be read.
+RETIRED = "_versions/first_kept"
+NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+#: Folders and files that this process has made; only these are ever removed.
+_made: set[str] = set()
+
 
 class SchemaMismatchError(ValueError):
     """A write was refused because its schema differs from the stored table's."""
 
 
-def table_path(lake_path: str, name: str) -> str:
-    return f"{lake_path.rstrip('/')}/{name}"
+class NoSuchVersionError(LookupError):
+    """A table was read that was never written, or a version of it that is gone."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+class ConcurrentWriteError(RuntimeError):
+    """Another job has written the table since this one began to."""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
+@dataclass(frozen=True)
+class Version:
+    """What a table consists of at one number: folders below it, column types, and marks of its writers."""
 
+    number: int
+    folders: tuple[str, ...]
+    schema: T.StructType
+    marks: dict[str, str]
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created (staging data of the current run)."""
-    fs, hpath = _hadoop_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
 
+# ---------------------------------------------------------------- files
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: T.StructType | None = None) -> DataFrame:
-    """Current contents of a stored table.
+def _files(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it wants it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
-    With ``schema`` the stored files are read with those types, partition
-    columns included, so a text partition value such as '007' stays text.
-    """
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    fs, at = _files(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []
 
-def read_partitions(spark: SparkSession, path: str, column: str, values: list, schema: T.StructType,
-                    fmt: str = "parquet") -> DataFrame:
-    """Rows of the given partitions of a table partitioned by ``column``.
 
-    Only the named partition folders are listed and read, so the cost does not
-    grow with the number of partitions in the table.  Values without a folder
-    contribute no rows.
-    """
-    fs, _ = _hadoop_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    folders = [f"{path.rstrip('/')}/{column}={v}" for v in values]
-    present = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
-    if not present:
-        return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).option("basePath", path).load(present)
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, at = _files(spark, path)
+    stream = fs.open(at)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _put_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Make a small file that is never seen in part; without `replace`, an error if there is one already."""
+    jvm, hidden = spark.sparkContext._jvm, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    fs, at = _files(spark, hidden)
+    stream = fs.create(at)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if replace else rename.NONE
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(at, target, how)
+    _made.add(path)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this process has made; an error for any other."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this process")
+    fs, at = _files(spark, path)
+    fs.delete(at, True)
+    _made.discard(path)
 
 
-def empty_partition(spark: SparkSession, path: str, column: str, value: str, schema: T.StructType,
-                    fmt: str = "parquet") -> None:
-    """Replace the rows of one partition by none; without such a partition nothing changes."""
-    folder = f"{path.rstrip('/')}/{column}={value}"
-    if path_exists(spark, folder):
-        inner = T.StructType([f for f in schema.fields if f.name != column])
-        spark.createDataFrame([], inner).write.format(fmt).mode("overwrite").save(folder)
+# ---------------------------------------------------------------- versions
 
+def latest_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest version of a table, or None before the first write."""
+    numbers = [int(n) for n in _names(spark, f"{path}/{VERSIONS}") if n.isdigit()]
+    return _version(spark, path, max(numbers)) if numbers else None
 
-def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """Schema of a stored table, or None when the path holds no readable table.
 
-    Only file footers are read.  A folder left behind by an interrupted first
-    write (no data files yet) counts as no table.
+def _version(spark: SparkSession, path: str, number: int) -> Version:
+    found = json.loads(_read_text(spark, f"{path}/{VERSIONS}/{number:012d}"))
+    return Version(number, tuple(found["folders"]), T.StructType.fromJson(found["schema"]), found["marks"])
+
+
+def version_at(spark: SparkSession, path: str, number: int | None = None) -> Version:
+    """A version by its number, the newest by default."""
+    newest = latest_version(spark, path)
+    if newest is None:
+        raise NoSuchVersionError(f"{path} holds no table")
+    if number is None or number == newest.number:
+        return newest
+    if not _first_kept(spark, path) <= number < newest.number:
+        raise NoSuchVersionError(f"{path} has no version {number}")
+    return _version(spark, path, number)
+
+
+def _first_kept(spark: SparkSession, path: str) -> int:
+    return int(_read_text(spark, f"{path}/{RETIRED}")) if path_exists(spark, f"{path}/{RETIRED}") else 1
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, at = _files(spark, path)
+    return bool(fs.exists(at))
+
+
+def partition_value(folder: str, column: str) -> str | None:
+    """The value of a partition column in the name of a folder, as text; None for NULL."""
+    value = next(p for p in folder.split("/") if p.startswith(f"{column}=")).partition("=")[2]
+    return None if value == NULL_VALUE else unquote(value)
+
+
+def _partition_folders(spark: SparkSession, root: str, name: str, depth: int) -> list[str]:
+    """Folders of a write, one for each combination of partition values."""
+    if not depth:
+        return [name]
+    inner = [n for n in _names(spark, f"{root}/{name}") if "=" in n]
+    return [f for n in inner for f in _partition_folders(spark, root, f"{name}/{n}", depth - 1)]
+
+
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                  keep: Callable[[str], bool] = lambda folder: False, marks: dict[str, str] | None = None,
+                  base: Version | None = None) -> Version:
+    """Write rows and make a new version of them and of the folders kept from the version before.
+
+    ``marks`` are stored with the version and carried on to later ones, so a job can tell
+    whether its rows are in already. A job that chose its rows by an earlier look at the
+    table passes that version as ``base``; it is refused if there is a newer one.
     """
-    if not path_exists(spark, path):
-        return None
+    spark = df.sparkSession
+    before = latest_version(spark, path)
+    if base is not None and before != base:
+        raise ConcurrentWriteError(f"{path} has been written since version {base.number}")
+    number = before.number + 1 if before else 1
+    name = f"{WRITE}={number}-{uuid.uuid4().hex[:12]}"
+    root = f"{path}/{name}"
+    _made.add(root)
     try:
-        return spark.read.format(fmt).load(path).schema
-    except Exception as exc:  # an empty or half-written folder has no schema
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-            return None
+        writer = df.write.format(fmt)
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(root)
+    except BaseException:
+        remove_made(spark, root)
         raise
+    kept = [f for f in before.folders if keep(f)] if before else []
+    new = Version(number, (*kept, *_partition_folders(spark, path, name, len(partition_by))), df.schema,
+                  {**(before.marks if before else {}), **(marks or {})})
+    target = f"{path}/{VERSIONS}/{number:012d}"
+    fs, at = _files(spark, f"{path}/{VERSIONS}")
+    fs.mkdirs(at)
+    if path_exists(spark, target):
+        raise ConcurrentWriteError(f"{path} already has a version {number}")
+    _put_text(spark, target, json.dumps({"folders": new.folders, "schema": new.schema.jsonValue(), "marks": new.marks}))
+    return new
+
+
+def clean_up(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
+    """Retire all but the latest ``keep`` versions and free what only they needed.
+
+    Retired versions can no longer be read. Of the folders that no kept version names, those
+    that this process wrote are removed. Those of earlier runs are returned, for removal
+    with the tools of the storage; so are folders that a stopped write left behind. No other
+    job may be writing the table.
+    """
+    if keep < 1:
+        raise ValueError("at least the latest version stays")
+    newest = latest_version(spark, path)
+    if newest is None:
+        return []
+    first = max(1, newest.number - keep + 1, _first_kept(spark, path))
+    needed = {f.split("/")[0] for n in range(first, newest.number + 1) for f in _version(spark, path, n).folders}
+    _put_text(spark, f"{path}/{RETIRED}", str(first), replace=True)
+    unneeded = [f"{path}/{n}" for n in _names(spark, path) if n.startswith(f"{WRITE}=") and n not in needed]
+    unneeded += [f"{path}/{VERSIONS}/{n}" for n in _names(spark, f"{path}/{VERSIONS}") if n.isdigit() and int(n) < first]
+    for own in [u for u in unneeded if u in _made]:
+        remove_made(spark, own)
+        unneeded.remove(own)
+    return unneeded
+
+
+# ---------------------------------------------------------------- reads
+
+def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType, fmt: str) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.format(fmt).schema(schema).option("basePath", path).load([f"{path}/{f}" for f in folders])
+    return rows.select(*[f"`{n}`" for n in schema.names])
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None,
+               version: int | None = None) -> DataFrame:
+    """The rows of a stored table, of its latest version or of the one with the given number.
+
+    Columns have their stored types, or those of ``schema``; a text partition value such as
+    '007' stays text.
+    """
+    found = version_at(spark, path, version)
+    return _read_folders(spark, path, found.folders, schema or found.schema, fmt)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
-                    partition_by: list[str] | None = None) -> None:
-    """Replace every row, every partition folder and the schema of a table.
+def read_partitions(spark: SparkSession, path: str, column: str, values: Iterable[str], schema: T.StructType,
+                    fmt: str = "parquet") -> DataFrame:
+    """Rows of the given partitions of a table; only their folders are listed and read.
 
-    A rerun after an interrupted write replaces whatever that write left.
+    Without such partitions, or without a table, there are no rows.
     """
-    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-    if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    found, wanted = latest_version(spark, path), set(values)
+    folders = [f for f in found.folders if partition_value(f, column) in wanted] if found else []
+    return _read_folders(spark, path, folders, schema, fmt)
+
+
+def read_changes(spark: SparkSession, path: str, since: int, schema: T.StructType,
+                 fmt: str = "parquet") -> tuple[DataFrame, DataFrame, int]:
+    """Rows that a table has gained and lost since one of its versions, and its latest number.
+
+    Only folders that are not in both versions are read. A rewritten folder's rows are in
+    both frames.
+    """
+    new, old = version_at(spark, path), version_at(spark, path, since)
+    gained = [f for f in new.folders if f not in set(old.folders)]
+    lost = [f for f in old.folders if f not in set(new.folders)]
+    return _read_folders(spark, path, gained, schema, fmt), _read_folders(spark, path, lost, schema, fmt), new.number
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """Schema of a stored table, or None before its first write."""
+    found = latest_version(spark, path)
+    return found.schema if found else None
+
+
+# ---------------------------------------------------------------- writes
+
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                    marks: dict[str, str] | None = None) -> Version:
+    """Replace every row, every partition and the schema of a table, all or nothing."""
+    return write_version(df, path, fmt, partition_by, marks=marks)
+
+
+def append_rows(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                marks: dict[str, str] | None = None) -> Version:
+    """Add rows to a table; its files stay as they are."""
+    _refuse_other_schema(df, path)
+    return write_version(df, path, fmt, partition_by, lambda folder: True, marks)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[str | None], fmt: str = "parquet",
+                       marks: dict[str, str] | None = None, base: Version | None = None) -> Version:
+    """Remove some partitions of a table and add rows, in one step; all others stay."""
+    _refuse_other_schema(df, path)
+    gone = set(values)
+    return write_version(df, path, fmt, [column], lambda folder: partition_value(folder, column) not in gone, marks, base)
 
 
 def schema_differences(stored: T.StructType, incoming: T.StructType) -> list[str]:
@@ -124,43 +298,24 @@ def schema_differences(stored: T.StructType, incoming: T.StructType) -> list[str
     return diffs
 
 
-def overwrite_keeping_schema(df: DataFrame, path: str, fmt: str = "parquet",
-                             partition_by: list[str] | None = None) -> None:
+def _refuse_other_schema(df: DataFrame, path: str) -> None:
+    stored = stored_schema(df.sparkSession, path)
+    diffs = schema_differences(stored, df.schema) if stored is not None else []
+    if diffs:
+        raise SchemaMismatchError(f"refusing to write into {path}: " + "; ".join(diffs))
+
+
+def overwrite_keeping_schema(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> Version:
     """Replace the rows of a table only if the new rows have the stored schema.
 
     Raises :class:`SchemaMismatchError` naming every difference and leaves the
     table untouched.  The comparison is made before anything is written.
     """
-    stored = stored_schema(df.sparkSession, path, fmt)
-    if stored is not None:
-        ordered = _partition_last(df.schema, partition_by)
-        diffs = schema_differences(stored, ordered)
-        if diffs:
-            raise SchemaMismatchError(f"refusing to overwrite {path}: " + "; ".join(diffs))
-    overwrite_table(df, path, fmt, partition_by)
+    _refuse_other_schema(df, path)
+    return overwrite_table(df, path, fmt, partition_by)
 
 
-def _partition_last(schema: T.StructType, partition_by: list[str] | None) -> T.StructType:
-    parts = list(partition_by or [])
-    fields = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
-    return T.StructType(fields)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions that ``df`` has rows for; others stay as they are."""
-    (
-        df.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
-
-
-def append_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Add rows to a partitioned table; its files stay as they are."""
-    df.write.format(fmt).mode("append").partitionBy(*partition_by).save(path)
-
+# ---------------------------------------------------------------- scratch copies
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, made current for ``checkpoint()``."""
@@ -180,18 +335,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame, fmt: str = "parquet") -> tuple[DataFrame, str]:
     """Write ``df`` once under the checkpoint folder; return (frame reading it, folder).
 
-    Used before overwriting a table the rows were computed from: the lineage
-    is cut, so the overwrite no longer reads the files it replaces, and a lost
-    executor re-reads the written copy instead of recomputing.  The caller
-    deletes the folder (see :func:`delete_path`) once the overwrite is done.
+    Several writes can then use the rows without computing them again, and a lost executor
+    re-reads the copy.  The caller removes the folder with :func:`remove_made`.
     """
     spark = df.sparkSession
-    folder = run_scratch_path(spark, "materialized")
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    _made.add(folder)
     df.write.format(fmt).mode("errorifexists").save(folder)
     return spark.read.format(fmt).schema(df.schema).load(folder), folder
-
-
-def run_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint folder for data of this run only."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex}"

@@ -1,66 +1,32 @@
 """Continuous ingest of landing files with Structured Streaming.
 
-Two chained streaming queries:
-
-1. **archive**: new files under ``<data>/received=YYYY-MM-DD/`` are read by
-   the file stream source and every non-empty line is appended, raw, to the
-   streamed archive table (partitioned by arrival date) through the file sink.
-   Source checkpoint and sink log together make this exactly once: a restart
-   neither loses nor repeats a line.
-2. **cleanse**: the archive table is itself read as a stream (only files the
-   sink committed are seen) and each micro-batch, in ``foreachBatch``, merges
-   its on-time readings into the cleansed table
-   (:func:`sensorlake.plans.incremental.merge_into_cleansed`), touching only
-   the event dates it carries; optionally it then refreshes per-(device,
-   event date) sums for those dates, rolls the touched months up into
-   per-(device, month) sums and republishes both reports from those.
-
-There is no watermark and no streaming state: the cleansed table is the
-state, so an event dated in the future or arriving very late never makes an
-on-time reading disappear, and nothing grows in memory.  Every step recomputes
-its output from stored data, which makes replays after a failure harmless.
+New files under ``<data>/received=YYYY-MM-DD/`` are read by the file stream source.  Each
+micro-batch is archived raw, in the same archive that the batch jobs use, then its on-time
+readings are merged into the cleansed table
+(:func:`sensorlake.plans.incremental.merge_into_cleansed`) and, if asked for, both reports
+are brought up to date from what that table gained.
+
+There is no watermark and no streaming state: the cleansed table is the state, so an event
+dated in the future or arriving very late never makes an on-time reading disappear, and
+nothing grows in memory.  The archive names the last batch that it holds in the same step
+that adds the batch, merging twice changes nothing, and the reports name the version of the
+cleansed table that they count; so a batch that is repeated after a failure is archived and
+counted once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.operators.averages import (
-    WIDE_INTEGER,
-    both_reports,
-    finish_means,
-    registry_listings,
-    weighted_partials,
-)
 from sensorlake.operators.landing import readings_from_lines
 from sensorlake.plans.incremental import merge_into_cleansed
-from sensorlake.plans.jobs import read_registry
-from sensorlake.schemas import (
-    CLEANSED_READING_SCHEMA,
-    EVENT_DATE,
-    MEASURES,
-    RAW_READING_SCHEMA,
-    READING_COLUMNS,
-)
+from sensorlake.plans.jobs import ARRIVAL
+from sensorlake.plans.reports import refresh_reports
 from sensorlake.settings import LakeSettings
-from sensorlake.sources.lake import (
-    overwrite_partitions,
-    overwrite_table,
-    path_exists,
-    read_partitions,
-    read_table,
-    stored_schema,
-)
-
-RAW_STREAM_TABLE = "raw_data_devices_stream"
-DAILY_SUMS_TABLE = "daily_measure_sums"
-MONTHLY_SUMS_TABLE = "monthly_measure_sums"
-MONTH = "month"
+from sensorlake.sources.lake import append_rows, latest_version
 
 
 def landing_stream(spark: SparkSession, data_path: str, max_files_per_trigger: int | None = None,
@@ -83,164 +49,12 @@ def landing_stream(spark: SparkSession, data_path: str, max_files_per_trigger: i
     return readings_from_lines(lines)
 
 
-def read_streamed_archive(spark: SparkSession, settings: LakeSettings) -> DataFrame:
-    """Every raw reading archived by the stream, in the raw archive's columns."""
-    return read_table(spark, settings.path(RAW_STREAM_TABLE), settings.table_format,
-                      RAW_READING_SCHEMA).select(*READING_COLUMNS)
-
-
-def _sum_aggs(prefixed_input: bool) -> list:
-    aggs = []
-    for m in MEASURES:
-        if prefixed_input:
-            aggs += [F.sum(f"_sum_{m}").cast("decimal(38,0)").alias(f"_sum_{m}"), F.sum(f"_cnt_{m}").alias(f"_cnt_{m}")]
-        else:
-            aggs += [F.sum(F.col(m).cast(WIDE_INTEGER)).cast("decimal(38,0)").alias(f"_sum_{m}"), F.count(m).alias(f"_cnt_{m}")]
-    return aggs
-
-
-def _sums_schema(key: str, key_type: T.DataType) -> T.StructType:
-    fields = [T.StructField("device", T.StringType())]
-    for m in MEASURES:
-        fields += [T.StructField(f"_sum_{m}", T.DecimalType(38, 0)), T.StructField(f"_cnt_{m}", T.LongType())]
-    return T.StructType(fields + [T.StructField(key, key_type)])
-
-
-def refresh_daily_sums(spark: SparkSession, dates: list[dt.date], settings: LakeSettings) -> None:
-    """Recompute per-(device, event date) sums and counts for the given event dates.
-
-    The sums come from the stored cleansed partitions of those dates only, so
-    they always describe exactly the rows kept: a later copy of a kept key
-    never counts.
-    """
-    if not dates:
-        return
-    schema = T.StructType(CLEANSED_READING_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType())])
-    cleansed = read_partitions(spark, settings.path(settings.cleansed_table), EVENT_DATE,
-                               [d.isoformat() for d in dates], schema, settings.table_format)
-    sums = cleansed.groupBy("device", EVENT_DATE).agg(*_sum_aggs(False))
-    overwrite_partitions(sums.hint("rebalance", EVENT_DATE), settings.path(DAILY_SUMS_TABLE), [EVENT_DATE],
-                         settings.table_format)
-
-
-def _days_of_months(dates: list[dt.date]) -> list[dt.date]:
-    days = []
-    for year, month in sorted({(d.year, d.month) for d in dates}):
-        day = dt.date(year, month, 1)
-        while day.month == month:
-            days.append(day)
-            day += dt.timedelta(days=1)
-    return days
-
-
-def refresh_monthly_sums(spark: SparkSession, dates: list[dt.date], settings: LakeSettings) -> None:
-    """Recompute per-(device, month) sums for the months of the given event dates.
-
-    They are rolled up from the daily sums of those months, so a batch costs a
-    month of device-day rows at most, however large the cleansed table is.
-    """
-    if not dates:
-        return
-    days = [d.isoformat() for d in _days_of_months(dates)]
-    daily = read_partitions(spark, settings.path(DAILY_SUMS_TABLE), EVENT_DATE, days,
-                            _sums_schema(EVENT_DATE, T.DateType()), settings.table_format)
-    monthly = (daily.withColumn(MONTH, F.date_format(EVENT_DATE, "yyyy-MM"))
-               .groupBy("device", MONTH).agg(*_sum_aggs(True)))
-    overwrite_partitions(monthly, settings.path(MONTHLY_SUMS_TABLE), [MONTH], settings.table_format)
-
-
-def publish_from_monthly_sums(spark: SparkSession, settings: LakeSettings) -> DataFrame:
-    """Both reports from the per-(device, month) sums and the stored registry.
-
-    The sums table has one row per device and month, so republishing after a
-    batch reads a dimension-sized table, not the readings.
-    """
-    monthly = read_table(spark, settings.path(MONTHLY_SUMS_TABLE), settings.table_format,
-                         _sums_schema(MONTH, T.StringType()))
-    weighted = weighted_partials(monthly, registry_listings(read_registry(spark, settings), ["area"]))
-    area = finish_means(weighted, ["area"])
-    month = finish_means(weighted, [MONTH])
-    overwrite_table(area, settings.path(settings.area_report_table), settings.table_format)
-    overwrite_table(month, settings.path(settings.month_report_table), settings.table_format)
-    return both_reports(
-        read_table(spark, settings.path(settings.area_report_table), settings.table_format),
-        read_table(spark, settings.path(settings.month_report_table), settings.table_format),
-    )
-
-
-def _triggered(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
-
-
-def start_archive_stream(spark: SparkSession, data_path: str, settings: LakeSettings, checkpoint_location: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Append every landing line, raw, to the streamed archive table, exactly once."""
-    writer = (
-        landing_stream(spark, data_path, max_files_per_trigger, settings.files_kept_for)
-        .writeStream.format(settings.table_format)
-        .partitionBy("received")
-        .option("path", settings.path(RAW_STREAM_TABLE))
-        .option("checkpointLocation", checkpoint_location)
-        .outputMode("append")
-    )
-    return _triggered(writer, available_now, processing_time).start()
-
-
-def start_merge_stream(spark: SparkSession, settings: LakeSettings, checkpoint_location: str,
-                       publish_reports: bool = False, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Merge newly archived readings into the cleansed table (and refresh the reports)."""
-    if publish_reports and stored_schema(spark, settings.path(settings.registry_table),
-                                         settings.table_format) is None:
-        raise RuntimeError("load the device registry before publishing reports from a stream")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        dates = merge_into_cleansed(spark, batch, settings)
-        if publish_reports:
-            refresh_daily_sums(spark, dates, settings)
-            refresh_monthly_sums(spark, dates, settings)
-            if path_exists(spark, settings.path(MONTHLY_SUMS_TABLE)):  # not before the first on-time reading
-                publish_from_monthly_sums(spark, settings)
-
-    reader = spark.readStream.format(settings.table_format).schema(RAW_READING_SCHEMA).option("maxFileAge", settings.files_kept_for)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (
-        reader.load(settings.path(RAW_STREAM_TABLE))
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint_location)
-    )
-    return _triggered(writer, available_now, processing_time).start()
-
-
-class CleanseStreams:
-    """The archive and cleanse queries of one continuous ingest."""
-
-    def __init__(self, archive: StreamingQuery, cleanse: StreamingQuery):
-        self.archive = archive
-        self.cleanse = cleanse
-
-    def awaitTermination(self) -> None:
-        """Waits until both queries have ended; when one fails, stops the other and raises the error."""
-        queries = [self.archive, self.cleanse]
-        try:
-            while any([not q.awaitTermination(1) for q in queries]):
-                pass
-        except Exception:
-            self.stop()
-            raise
-
-    def exception(self):
-        return self.archive.exception() or self.cleanse.exception()
-
-    def stop(self) -> None:
-        self.archive.stop()
-        self.cleanse.stop()
+def archive_batch(batch: DataFrame, batch_id: int, stream: str, settings: LakeSettings) -> None:
+    """Append a micro-batch to the raw archive, unless the archive holds it already."""
+    path, mark = settings.path(settings.raw_table), f"stream {stream}"
+    stored = latest_version(batch.sparkSession, path)
+    if stored is None or int(stored.marks.get(mark, -1)) < batch_id:
+        append_rows(batch, path, settings.table_format, [ARRIVAL], {mark: str(batch_id)})
 
 
 def start_cleanse_stream(
@@ -252,20 +66,36 @@ def start_cleanse_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-) -> CleanseStreams:
+) -> StreamingQuery:
     """Start archiving and cleansing landing files as they arrive.
 
-    With ``available_now`` both queries process what is there and stop (the
-    archive query first, so the cleanse query sees all of it); otherwise both
-    keep running with ``processing_time`` triggers.  ``checkpoint_location``
-    gets one sub-folder per query.  Reports need the registry table loaded
-    first; the stream reads it and never changes it.
+    With ``available_now`` the query takes in what is there and stops; otherwise it keeps
+    running, by default as fast as it can.  ``checkpoint_location`` names the stream, so it
+    must stay the same between runs.  Reports need the registry table loaded first; the
+    stream reads it and never changes it.  The quarantine of a date is written once its
+    files are complete, with :func:`sensorlake.plans.incremental.quarantine_arrival_days`.
     """
-    root = checkpoint_location.rstrip("/")
-    archive = start_archive_stream(spark, data_path, settings, f"{root}/archive", max_files_per_trigger,
-                                   available_now, processing_time)
+    if publish_reports and latest_version(spark, settings.path(settings.registry_table)) is None:
+        raise RuntimeError("load the device registry before publishing reports from a stream")
+    stream = checkpoint_location.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            archive_batch(batch, batch_id, stream, settings)
+            merge_into_cleansed(spark, batch, settings)
+        finally:
+            batch.unpersist()
+        if publish_reports:
+            refresh_reports(spark, settings)
+
+    writer = (
+        landing_stream(spark, data_path, max_files_per_trigger, settings.files_kept_for)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint_location)
+    )
     if available_now:
-        archive.awaitTermination()
-    cleanse = start_merge_stream(spark, settings, f"{root}/cleanse", publish_reports, max_files_per_trigger,
-                                 available_now, processing_time)
-    return CleanseStreams(archive, cleanse)
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -17,7 +17,7 @@ from sensorlake.operators.landing import landing_schema_drift, malformed_lines
 from sensorlake.plans import incremental, jobs
 from sensorlake.settings import LakeSettings
 from sensorlake.sources import landing, lake
-from sensorlake.streaming.ingest import read_streamed_archive, start_cleanse_stream
+from sensorlake.streaming.ingest import start_cleanse_stream
 
 DAY1 = [
     '{"device":"a","timestamp":"2024-03-05T10:00:00.000Z","CO2_level":900,"humidity":40,"temperature":20}',
@@ -125,9 +125,9 @@ def test_registry_reload_replaces_rows_schema_and_folders(spark, zone):
                                      "area string, customer string, note string")
     jobs.write_registry(stand_in, settings)
     jobs.load_device_registry(spark, zone["csv"], settings)
-    path = settings.path(settings.registry_table)
-    assert "note" not in lake.stored_schema(spark, path).fieldNames()
-    assert not os.path.exists(os.path.join(path, "area=WEST"))
+    stored = lake.latest_version(spark, settings.path(settings.registry_table))
+    assert "note" not in stored.schema.fieldNames()
+    assert {lake.partition_value(f, "area") for f in stored.folders} == {None, "north", "east", "public "}
     assert jobs.read_registry(spark, settings).count() == 5
 
 
@@ -146,16 +146,15 @@ def test_ingest_equals_cleansing_and_reruns_change_nothing(spark, zone):
     first = Counter(jobs.ingest_readings(spark, zone["data"], settings).collect())
     expected = Counter(cleanse.cleanse_readings(landing.read_landing_readings(spark, zone["data"])).collect())
     assert first == expected
-    # Debris of an interrupted write must not survive a rerun.
-    stray = os.path.join(settings.path(settings.cleansed_table), "event_date=2024-01-01")
+    # Debris of an interrupted write must not show in the table.
+    stray = os.path.join(settings.path(settings.cleansed_table), "_write=2-stopped", "event_date=2024-01-01")
     os.makedirs(stray)
     open(os.path.join(stray, "part-stray.parquet"), "w").close()
     second = Counter(jobs.ingest_readings(spark, zone["data"], settings).collect())
     assert second == first
-    assert not os.path.exists(stray)
-    layout = sorted(p for p in os.listdir(settings.path(settings.cleansed_table)) if p.startswith("event_date="))
-    assert layout == ["event_date=2024-03-04", "event_date=2024-03-05", "event_date=2024-03-06",
-                      "event_date=2024-03-09"]
+    stored = lake.latest_version(spark, settings.path(settings.cleansed_table))
+    assert sorted(lake.partition_value(f, "event_date") for f in stored.folders) == [
+        "2024-03-04", "2024-03-05", "2024-03-06", "2024-03-09"]
     rejected = jobs.read_rejected(spark, settings)
     assert rejected.count() + sum(first.values()) == landing.read_landing_readings(spark, zone["data"]).count()
 
@@ -243,7 +242,7 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, zone):
     raw = landing.read_landing_readings(spark, zone["data"])
     assert Counter(jobs.read_cleansed(spark, settings).collect()) == Counter(cleanse.cleanse_readings(raw).collect())
     # The restart archived only the new file: every landing line exactly once.
-    assert Counter(read_streamed_archive(spark, settings).collect()) == Counter(raw.collect())
+    assert Counter(jobs.read_raw_archive(spark, settings).collect()) == Counter(raw.collect())
     streamed = Counter(tuple(r) for r in jobs.read_reports(spark, settings).collect())
     batch_settings = LakeSettings(lake_path=settings.lake_path + "_batch")
     batch = jobs.telemetry_end_to_end(spark, zone["csv"], zone["data"], batch_settings)

@@ -12,7 +12,7 @@ from sensorlake.functions.json_lines import is_json_object, reading_from_json
 from sensorlake.plans import incremental, jobs
 from sensorlake.settings import LakeSettings
 from sensorlake.sources.landing import read_landing_readings, read_registry_csv
-from sensorlake.streaming.ingest import read_streamed_archive, start_cleanse_stream
+from sensorlake.streaming.ingest import start_cleanse_stream
 
 RAW = "CO2_level bigint, device string, humidity bigint, temperature bigint, timestamp string, received string"
 
@@ -54,7 +54,7 @@ def test_stream_takes_old_files_and_survives_a_batch_without_on_time_rows(spark,
     (day / "old.json").write_text(line("b", "2024-01-05T00:00:00Z"))
     os.utime(day / "old.json", (1_600_000_000, 1_600_000_000))
     run()
-    assert sorted(r.device for r in read_streamed_archive(spark, settings).collect()) == ["a", "a", "b"]
+    assert sorted(r.device for r in jobs.read_raw_archive(spark, settings).collect()) == ["a", "a", "b"]
     assert sorted(r.device for r in jobs.read_cleansed(spark, settings).collect()) == ["a", "b"]
     assert read_landing_readings(spark, str(landing)).count() == 3
 
