@@ -64,9 +64,10 @@ def weighted_partials(partials: DataFrame, listings: DataFrame) -> DataFrame:
     return joined.select(*keep, *weighted)
 
 
-def finish_means(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Group weighted partial sums and divide once: the unrounded means."""
-    aggs = [F.sum(_sum_col(m)).alias(_sum_col(m)) for m in MEASURES]
+def finish_means(weighted: DataFrame, keys: Sequence[str], rows: str | None = None) -> DataFrame:
+    """Group weighted partial sums and divide once: the unrounded means, after the number of rows if it is given a name."""
+    aggs = [F.sum(ROWS).alias(rows)] if rows else []
+    aggs += [F.sum(_sum_col(m)).alias(_sum_col(m)) for m in MEASURES]
     aggs += [F.sum(_cnt_col(m)).alias(_cnt_col(m)) for m in MEASURES]
     grouped = weighted.groupBy(*keys).agg(*aggs)
     means = [
@@ -74,7 +75,7 @@ def finish_means(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
         .alias(f"mean_{m}")
         for m in MEASURES
     ]
-    return grouped.select(*keys, *means)
+    return grouped.select(*keys, *([rows] if rows else []), *means)
 
 
 def _with_month(readings: DataFrame, zone: str) -> DataFrame:
@@ -156,3 +157,24 @@ def enrich_readings(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """
     reg = registry.select(F.col("code"), "type", "area", "customer")
     return readings.join(reg, readings["device"] == reg["code"], "inner").drop("code")
+
+
+def averages_over_registry_history(readings: DataFrame, history: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Mean of each measure per area, and the readings behind it, by the registry of each reading's time.
+
+    ``history`` holds registry rows with ``valid_from``, the instant (a timestamp, or text in
+    ISO form) from which their version holds.  A reading joins the version that started last
+    by its event time, and counts nowhere if there is none.  Versions are few, so their
+    starts are compared in the plan; readings are summed per device and version before the join.
+    """
+    starts = history.select("valid_from").distinct().withColumn(
+        "instant", parse_instant("valid_from") if dict(history.dtypes)["valid_from"] == "string" else F.col("valid_from"))
+    known = sorted((r.instant_us, r.valid_from) for r in starts.select("valid_from", F.unix_micros("instant").alias("instant_us")).collect())
+    at, version = F.unix_micros(_instant(readings, zone)), F.lit(None).cast(history.schema["valid_from"].dataType)
+    for instant, start in known:
+        version = F.when(at >= instant, F.lit(start)).otherwise(version)
+    partials = measure_partials(readings.withColumn("valid_from", version), ["valid_from"]).withColumnRenamed("valid_from", "_version")
+    listings = registry_listings(history, ["valid_from", "area"])
+    joined = partials.join(listings, F.expr("device = code AND _version = valid_from"))
+    weighted = joined.select("area", *[(F.col(c) * F.col("_listings")).alias(c) for c in partials.columns if c.startswith(("_sum_", "_cnt_"))])
+    return finish_means(weighted, ["area"], "readings")

@@ -157,18 +157,16 @@ def rejected_given(classified: DataFrame, spare: DataFrame) -> DataFrame:
     """
     out = [c for c in classified.columns if c not in (INSTANT, "_status")]
     dropped = classified.filter(F.col("_status") != "on_time").select(*out, F.col("_status").alias("reason"))
-    keys = spare.select(F.col("device").alias("_device"), F.col("timestamp").alias("_timestamp"), F.col("_best").alias("_kept"))
-    same_key = F.col("device").eqNullSafe(F.col("_device")) & (F.col(INSTANT) == F.col("_timestamp"))
-    kept = F.col("_kept").isNotNull() & (F.struct(*_copy_columns(classified)) == F.col("_kept"))
+    keys = spare.selectExpr("device AS _device", "timestamp AS _timestamp", "_best AS _kept")
+    one_kept = F.struct(*_copy_columns(classified)).eqNullSafe(F.col("_kept"))
     counted = (
-        classified.filter(F.col("_status") == "on_time").join(keys, same_key)
-        .groupBy(*out, kept.alias("_one_kept")).agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_copies", F.col("_copies") - F.col("_one_kept").cast("int"))
-        .filter(F.col("_copies") > 0)
+        classified.filter("_status = 'on_time'").join(keys, F.expr(f"device <=> _device AND {INSTANT} = _timestamp"))
+        .groupBy(*out, one_kept.cast("int").alias("_one_kept")).agg(F.count(F.lit(1)).alias("_sent"))
+        .selectExpr("*", "_sent - _one_kept AS _copies").filter("_copies > 0")
     )
-    parts = counted.withColumn("_part", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {COPIES_AT_ONCE})")))
-    each = F.expr(f"sequence(1, least({COPIES_AT_ONCE}, _copies - _part * {COPIES_AT_ONCE}))")
-    copies = parts.repartition("device", "timestamp", "_part").withColumn("_copy", F.explode(each))
+    parts = counted.selectExpr("*", f"explode(sequence(0L, (_copies - 1) div {COPIES_AT_ONCE})) AS _part")
+    copies = parts.repartition("device", "timestamp", "_part").selectExpr(
+        "*", f"explode(sequence(1, least({COPIES_AT_ONCE}, _copies - _part * {COPIES_AT_ONCE}))) AS _copy")
     return dropped.unionByName(copies.select(*out, F.lit("duplicate").alias("reason")))
 
 

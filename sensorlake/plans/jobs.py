@@ -42,6 +42,7 @@ from sensorlake.schemas import (
 from sensorlake.settings import LakeSettings
 from sensorlake.sources.landing import read_landing_lines, read_landing_readings, read_registry_csv
 from sensorlake.sources.lake import (
+    latest_version,
     materialize,
     overwrite_keeping_schema,
     overwrite_table,
@@ -64,6 +65,11 @@ def read_registry(spark: SparkSession, settings: LakeSettings, all_columns: bool
     return df.select(*REGISTRY_COLUMNS, *[f"`{c}`" for c in df.columns if c not in REGISTRY_COLUMNS and all_columns])
 
 
+def read_registry_history(spark: SparkSession, settings: LakeSettings) -> DataFrame:
+    """Every kept version of the registry, with the instant ``valid_from`` which it holds, as ISO text."""
+    return read_table(spark, settings.path(settings.registry_history_table), settings.table_format)
+
+
 def read_raw_archive(spark: SparkSession, settings: LakeSettings, version: int | None = None) -> DataFrame:
     """The stored raw readings, timestamp still text."""
     return read_table(spark, settings.path(settings.raw_table), settings.table_format, version=version).select(*READING_COLUMNS)
@@ -100,7 +106,8 @@ def keep_registry_version(registry: DataFrame, valid_from: dt.datetime, settings
     instant = valid_from.replace(tzinfo=valid_from.tzinfo or dt.timezone.utc).astimezone(dt.timezone.utc)
     start = instant.strftime("%Y-%m-%dT%H:%M:%S.%fZ").rjust(27, "0")
     dated = registry.select(*REGISTRY_COLUMNS, F.lit(start).alias(VALID_FROM))
-    replace_partitions(dated, settings.path(settings.registry_history_table), VALID_FROM, [start], settings.table_format)
+    path = settings.path(settings.registry_history_table)
+    replace_partitions(dated, path, latest_version(registry.sparkSession, path), VALID_FROM, [start], settings.table_format)
 
 
 def write_raw_archive(raw: DataFrame, settings: LakeSettings) -> None:
@@ -176,13 +183,15 @@ def cleanse_archive(spark: SparkSession, settings: LakeSettings, quarantine: boo
     return read_cleansed(spark, settings)
 
 
-def write_rejected(rejected: DataFrame, settings: LakeSettings, days: list[dt.date] | None = None) -> None:
+def write_rejected(rejected: DataFrame, settings: LakeSettings, days: list[dt.date] | None = None,
+                   marks: dict[str, str] | None = None) -> None:
     """Replace the quarantine, or its rows of some arrival dates; it is partitioned by those."""
     path, rows = settings.path(settings.rejected_table), rejected.hint("rebalance", ARRIVAL)
     if days is None:
         overwrite_table(rows, path, settings.table_format, [ARRIVAL])
     else:
-        replace_partitions(rows, path, ARRIVAL, [d.isoformat() for d in days], settings.table_format)
+        before = latest_version(rejected.sparkSession, path)
+        replace_partitions(rows, path, before, ARRIVAL, [d.isoformat() for d in days], settings.table_format, marks)
 
 
 def ingest_readings(spark: SparkSession, data_path: str, settings: LakeSettings,
@@ -201,6 +210,11 @@ def read_rejected(spark: SparkSession, settings: LakeSettings) -> DataFrame:
     return read_table(spark, settings.path(settings.rejected_table), settings.table_format)
 
 
+def rejected_reason_counts(spark: SparkSession, settings: LakeSettings) -> DataFrame:
+    """Quarantined readings per arrival date and reason."""
+    return read_rejected(spark, settings).groupBy(ARRIVAL, "reason").agg(F.count(F.lit(1)).alias("readings"))
+
+
 def quarantine_malformed_lines(spark: SparkSession, data_path: str, settings: LakeSettings) -> DataFrame:
     """Write landing lines that are not one complete JSON object to a quarantine table."""
     bad = malformed_lines(read_landing_lines(spark, data_path))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import averages, cleanse, landing, registry
+from sensorlake.operators import averages, cleanse, episodes, landing, registry
 
 READINGS = "sensor_readings"
 REGISTRY = "sensor_registry"
@@ -166,3 +166,8 @@ def landing_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def malformed_landing_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Landing lines that are not one complete JSON object."""
     return landing.malformed_lines(_lines(spark, snapshot_dir))
+
+
+def co2_episodes(spark: SparkSession, snapshot_dir: str, limit: int = 1000) -> DataFrame:
+    """When each device reported CO2 above ``limit`` without a break, with its peak."""
+    return episodes.co2_episodes(_readings(spark, snapshot_dir), limit)

@@ -39,11 +39,14 @@ class LakeSettings:
             raise ValueError("max_lateness_days must be >= 0")
         if self.table_format not in ("parquet", "orc"):
             raise ValueError("tables are files of Parquet or ORC")
-        names = [self.registry_table, self.registry_history_table, self.raw_table, self.cleansed_table,
-                 self.rejected_table, self.malformed_table, self.area_report_table, self.month_report_table,
-                 self.sums_table]
-        if len(set(names)) != len(names):
+        if len(set(self.tables)) != len(self.tables):
             raise ValueError("table names must differ")
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.registry_table, self.registry_history_table, self.raw_table, self.cleansed_table,
+                self.rejected_table, self.malformed_table, self.area_report_table, self.month_report_table,
+                self.sums_table)
+
     def path(self, table: str) -> str:
         return f"{self.lake_path.rstrip('/')}/{table}"

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE = "_write"
@@ -68,8 +69,13 @@ def _files(spark: SparkSession, path: str):
 
 def _names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none if there is no such folder."""
-    fs, at = _files(spark, path)
-    return sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []
+    jvm, (fs, at) = spark.sparkContext._jvm, _files(spark, path)
+    if not fs.exists(at):
+        return []
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(at))
+    # One call for all names, as "{<folder>/<name>,<folder>/<name>}"; a slash cannot be part of a name.
+    text, folder = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1], f"{fs.makeQualified(at).toString()}/"
+    return sorted(text.removeprefix(folder).split(f",{folder}")) if text else []
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -96,9 +102,13 @@ def _put_text(spark: SparkSession, path: str, text: str, replace: bool = False)
     _made.add(path)
 
 
+def _is_made(path: str) -> bool:
+    return any(path == made or path.startswith(f"{made}/") for made in _made)
+
+
 def remove_made(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that this process has made; an error for any other."""
-    if path not in _made:
+    if not _is_made(path):
         raise ValueError(f"{path} was not made by this process")
     fs, at = _files(spark, path)
     fs.delete(at, True)
@@ -153,19 +163,25 @@ def _partition_folders(spark: SparkSession, root: str, name: str, depth: int) ->
     return [f for n in inner for f in _partition_folders(spark, root, f"{name}/{n}", depth - 1)]
 
 
-def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
-                  keep: Callable[[str], bool] = lambda folder: False, marks: dict[str, str] | None = None,
-                  base: Version | None = None) -> Version:
+def folder_sizes(spark: SparkSession, path: str, folders: Iterable[str]) -> dict[str, tuple[int, int]]:
+    """Number of files and bytes in each of a table's folders."""
+    found = {}
+    for folder in folders:
+        fs, at = _files(spark, f"{path}/{folder}")
+        summary = fs.getContentSummary(at)
+        found[folder] = (summary.getFileCount(), summary.getLength())
+    return found
+
+
+def write_version(df: DataFrame, path: str, before: Version | None, fmt: str = "parquet", partition_by: Sequence[str] = (),
+                  keep: Callable[[str], bool] = lambda folder: False, marks: dict[str, str] | None = None) -> Version:
     """Write rows and make a new version of them and of the folders kept from the version before.
 
-    ``marks`` are stored with the version and carried on to later ones, so a job can tell
-    whether its rows are in already. A job that chose its rows by an earlier look at the
-    table passes that version as ``base``; it is refused if there is a newer one.
+    ``before`` is the newest version that the caller knows; if there is a newer one by now,
+    the write is refused.  ``marks`` are stored with the version and carried on to later
+    ones, so a job can tell whether its rows are in already.
     """
     spark = df.sparkSession
-    before = latest_version(spark, path)
-    if base is not None and before != base:
-        raise ConcurrentWriteError(f"{path} has been written since version {base.number}")
     number = before.number + 1 if before else 1
     name = f"{WRITE}={number}-{uuid.uuid4().hex[:12]}"
     root = f"{path}/{name}"
@@ -180,8 +196,6 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     new = Version(number, (*kept, *_partition_folders(spark, path, name, len(partition_by))), df.schema,
                   {**(before.marks if before else {}), **(marks or {})})
     target = f"{path}/{VERSIONS}/{number:012d}"
-    fs, at = _files(spark, f"{path}/{VERSIONS}")
-    fs.mkdirs(at)
     if path_exists(spark, target):
         raise ConcurrentWriteError(f"{path} already has a version {number}")
     _put_text(spark, target, json.dumps({"folders": new.folders, "schema": new.schema.jsonValue(), "marks": new.marks}))
@@ -202,21 +216,34 @@ def clean_up(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
     if newest is None:
         return []
     first = max(1, newest.number - keep + 1, _first_kept(spark, path))
-    needed = {f.split("/")[0] for n in range(first, newest.number + 1) for f in _version(spark, path, n).folders}
+    numbers = [int(n) for n in _names(spark, f"{path}/{VERSIONS}") if n.isdigit()]
+    needed = {f for n in numbers if n >= first for f in _version(spark, path, n).folders}
+    retired = {f for n in numbers if n < first for f in _version(spark, path, n).folders}
     _put_text(spark, f"{path}/{RETIRED}", str(first), replace=True)
-    unneeded = [f"{path}/{n}" for n in _names(spark, path) if n.startswith(f"{WRITE}=") and n not in needed]
-    unneeded += [f"{path}/{VERSIONS}/{n}" for n in _names(spark, f"{path}/{VERSIONS}") if n.isdigit() and int(n) < first]
-    for own in [u for u in unneeded if u in _made]:
-        remove_made(spark, own)
-        unneeded.remove(own)
-    return unneeded
+    in_use = {f.split("/")[0] for f in needed}
+    unneeded = [n for n in _names(spark, path) if n.startswith(f"{WRITE}=") and n not in in_use]
+    unneeded += sorted(f for f in retired - needed if f.split("/")[0] in in_use)
+    unneeded += [f"{VERSIONS}/{n:012d}" for n in numbers if n < first]
+    left = []
+    for name in unneeded:
+        if _is_made(f"{path}/{name}"):
+            remove_made(spark, f"{path}/{name}")
+        else:
+            left.append(f"{path}/{name}")
+    return left
 
 
 # ---------------------------------------------------------------- reads
 
-def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType, fmt: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    return spark.range(0).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The rows in some folders of a table."""
     if not folders:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     rows = spark.read.format(fmt).schema(schema).option("basePath", path).load([f"{path}/{f}" for f in folders])
     return rows.select(*[f"`{n}`" for n in schema.names])
 
@@ -229,37 +256,27 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
     '007' stays text.
     """
     found = version_at(spark, path, version)
-    return _read_folders(spark, path, found.folders, schema or found.schema, fmt)
+    return read_folders(spark, path, found.folders, schema or found.schema, fmt)
 
 
-def read_partitions(spark: SparkSession, path: str, column: str, values: Iterable[str], schema: T.StructType,
-                    fmt: str = "parquet") -> DataFrame:
-    """Rows of the given partitions of a table; only their folders are listed and read.
+def read_partitions(spark: SparkSession, path: str, found: Version | None, column: str, values: Iterable[str | None],
+                    schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Rows of the given partitions of a version; only their folders are listed and read.
 
-    Without such partitions, or without a table, there are no rows.
+    Without such partitions, or before the first version, there are no rows.
     """
-    found, wanted = latest_version(spark, path), set(values)
+    wanted = set(values)
     folders = [f for f in found.folders if partition_value(f, column) in wanted] if found else []
-    return _read_folders(spark, path, folders, schema, fmt)
+    return read_folders(spark, path, folders, schema, fmt)
 
 
-def read_changes(spark: SparkSession, path: str, since: int, schema: T.StructType,
-                 fmt: str = "parquet") -> tuple[DataFrame, DataFrame, int]:
-    """Rows that a table has gained and lost since one of its versions, and its latest number.
+def changed_folders(old: Version, new: Version) -> tuple[list[str], list[str]]:
+    """Folders that a table has gained and lost between two versions.
 
-    Only folders that are not in both versions are read. A rewritten folder's rows are in
-    both frames.
+    A rewritten partition is in both lists.
     """
-    new, old = version_at(spark, path), version_at(spark, path, since)
-    gained = [f for f in new.folders if f not in set(old.folders)]
-    lost = [f for f in old.folders if f not in set(new.folders)]
-    return _read_folders(spark, path, gained, schema, fmt), _read_folders(spark, path, lost, schema, fmt), new.number
-
-
-def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Schema of a stored table, or None before its first write."""
-    found = latest_version(spark, path)
-    return found.schema if found else None
+    before, after = set(old.folders), set(new.folders)
+    return [f for f in new.folders if f not in before], [f for f in old.folders if f not in after]
 
 
 # ---------------------------------------------------------------- writes
@@ -267,22 +284,26 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
                     marks: dict[str, str] | None = None) -> Version:
     """Replace every row, every partition and the schema of a table, all or nothing."""
-    return write_version(df, path, fmt, partition_by, marks=marks)
+    return write_version(df, path, latest_version(df.sparkSession, path), fmt, partition_by, marks=marks)
 
 
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
                 marks: dict[str, str] | None = None) -> Version:
     """Add rows to a table; its files stay as they are."""
-    _refuse_other_schema(df, path)
-    return write_version(df, path, fmt, partition_by, lambda folder: True, marks)
+    before = latest_version(df.sparkSession, path)
+    _refuse_other_schema(df, before, path)
+    return write_version(df, path, before, fmt, partition_by, lambda folder: True, marks)
+
 
+def replace_partitions(df: DataFrame, path: str, before: Version | None, column: str, values: Iterable[str | None],
+                       fmt: str = "parquet", marks: dict[str, str] | None = None) -> Version:
+    """Remove some partitions of a table and add rows, in one step; all others stay.
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[str | None], fmt: str = "parquet",
-                       marks: dict[str, str] | None = None, base: Version | None = None) -> Version:
-    """Remove some partitions of a table and add rows, in one step; all others stay."""
-    _refuse_other_schema(df, path)
+    ``before`` is the version that the caller chose its rows by, as in :func:`write_version`.
+    """
+    _refuse_other_schema(df, before, path)
     gone = set(values)
-    return write_version(df, path, fmt, [column], lambda folder: partition_value(folder, column) not in gone, marks, base)
+    return write_version(df, path, before, fmt, [column], lambda folder: partition_value(folder, column) not in gone, marks)
 
 
 def schema_differences(stored: T.StructType, incoming: T.StructType) -> list[str]:
@@ -298,9 +319,8 @@ def schema_differences(stored: T.StructType, incoming: T.StructType) -> list[str
     return diffs
 
 
-def _refuse_other_schema(df: DataFrame, path: str) -> None:
-    stored = stored_schema(df.sparkSession, path)
-    diffs = schema_differences(stored, df.schema) if stored is not None else []
+def _refuse_other_schema(df: DataFrame, stored: Version | None, path: str) -> None:
+    diffs = schema_differences(stored.schema, df.schema) if stored else []
     if diffs:
         raise SchemaMismatchError(f"refusing to write into {path}: " + "; ".join(diffs))
 
@@ -311,8 +331,9 @@ def overwrite_keeping_schema(df: DataFrame, path: str, fmt: str = "parquet", par
     Raises :class:`SchemaMismatchError` naming every difference and leaves the
     table untouched.  The comparison is made before anything is written.
     """
-    _refuse_other_schema(df, path)
-    return overwrite_table(df, path, fmt, partition_by)
+    before = latest_version(df.sparkSession, path)
+    _refuse_other_schema(df, before, path)
+    return write_version(df, path, before, fmt, partition_by)
 
 
 # ---------------------------------------------------------------- scratch copies
