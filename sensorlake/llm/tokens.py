@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import os
-import unicodedata
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 #: The tokenizer's file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
 #: Id after each document.
 END_ID = 1
-#: Words that a Python worker keeps with their ids, about 200 bytes each; when there are more, it starts anew.
-KEPT_WORDS = 1_000_000
+#: Words that a Python worker keeps with their ids, about 200 bytes each. As many again are kept from before, and come back if they occur.
+KEPT_WORDS = 500_000
+#: What may follow the letters of a word.
+MARKS = b".,;:!?)\"'*#$-"
+#: How the vocabulary cuts words into pieces before it merges characters.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -34,23 +39,41 @@ class WordIds(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.merged = self.tokenizer.model.tokenize
         self.characters = byte_characters()
+        self.earlier: dict[bytes, bytes] = {}
+
+    def start_anew(self) -> None:
+        self.earlier = dict(self)
+        self.clear()
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            text = word.decode()
-            lower = text.lower()
-            if lower.isalpha() and max(lower) < "\u0250" and unicodedata.is_normalized("NFC", text):
-                # Letters alone are one piece for the vocabulary's merges, without the costly steps before those.
-                found = self.tokenizer.model.tokenize(lower.encode().decode("latin-1").translate(self.characters))
-                ids = np.array([t.id for t in found], "<u4").tobytes()
-            else:
-                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.encoded(word)
         self[word] = ids
         return ids
 
+    def encoded(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters alone are one piece, which needs no normalizing
+            return self.piece(word.decode())
+        letters = word.rstrip(MARKS)
+        if len(letters) < len(word) and letters.isalpha():
+            return self[letters] + self[word[len(letters) :]]
+        text = word.decode()
+        if max(text) >= "\u0250" or b"<|" in word:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return pack(f"<{len(found)}I", *found)
+        lower = text.lower()  # below U+0250, normalizing changes nothing else
+        pieces = [lower] if lower.isalpha() else PIECES.findall(lower)
+        if len(pieces) == 1:
+            return self.piece(pieces[0].encode().decode("latin-1").translate(self.characters))
+        return b"".join([self[p.encode()] for p in pieces])
+
+    def piece(self, characters: str) -> bytes:
+        found = [t.id for t in self.merged(characters)]
+        return pack(f"<{len(found)}I", *found)
+
 
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores letter case and has no token across white space.
@@ -66,7 +89,7 @@ class WordEncoder:
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids; none for null."""
         if len(self.words) > self.kept_words:
-            self.words.clear()
+            self.words.start_anew()
         data = (text or "").encode("utf-8", "replace")
         if b"<|" not in data:  # special tokens are told from other text by their case
             data = data.lower()
