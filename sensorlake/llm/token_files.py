@@ -28,6 +28,8 @@ from sensorlake.llm.tokens import END_ID, encoder, vocabulary_path
 LAYOUTS = ((1, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 WIDEST = LAYOUTS[1][0]
 BLOCK_IDS = 512
+#: How many bits each small id takes.
+BITS = np.frexp(np.arange(1 << 16, dtype="f8"))[1].astype("u1")
 #: A chunk ends with the document that fills it.
 CHUNK_IDS = 1 << 18
 SCHEMA = "part int, before long, doc_ids array<long>, doc_tokens array<long>, words binary, escapes binary, block_words array<int>"
@@ -41,7 +43,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     filled.ravel()[: len(ids)] = ids
     values[:, :BLOCK_IDS] = filled
     lengths = np.minimum(BLOCK_IDS, len(ids) - BLOCK_IDS * np.arange(n))
-    bits = np.frexp(values.astype("f8"))[1].astype("u1")  # of the next id of each place
+    # Bits of the next id of each place.
+    bits = BITS[values] if not len(ids) or ids.max() < len(BITS) else np.frexp(values.astype("f8"))[1].astype("u1")
     layout = np.zeros((n, BLOCK_IDS), "u1")
     widest, span = bits, 1  # the most bits among `span` ids from each place on
     for code in range(len(LAYOUTS) - 1, 0, -1):
@@ -49,24 +52,23 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         while span * 2 <= count:
             widest, span = np.maximum(widest[:, :-span], widest[:, span:]), span * 2
         among = np.maximum(widest[:, :BLOCK_IDS], widest[:, count - span : count - span + BLOCK_IDS])
-        layout[among <= most] = code
+        np.putmask(layout, among <= most, code)
     counts = np.array([c for c, _ in LAYOUTS])
-    at, place, starts = np.arange(n), np.zeros(n, int), []
+    at, place, first = np.arange(n), np.zeros(n, int), np.zeros((n, BLOCK_IDS), bool)
     while len(at):
-        starts.append((at, place))
+        first[at, place] = True
         place = place + counts[layout[at, place]]
         more = place < lengths[at]
         at, place = at[more], place[more]
-    block = np.concatenate([b for b, _ in starts] or [at])
-    place = np.concatenate([p for _, p in starts] or [at])
-    order = np.lexsort((place, block))
-    block, place = block[order], place[order]
+    block, place = np.nonzero(first)
     codes = layout[block, place]
     words = codes.astype("u8") << np.uint64(60)
     for code in np.unique(codes[codes > 0]):
         own = np.flatnonzero(codes == code)
+        start, packed = block[own] * values.shape[1] + place[own], words[own]
         for k in range(LAYOUTS[code][0]):
-            words[own] |= values[block[own], place[own] + k] << np.uint64(k * LAYOUTS[code][1])
+            packed |= values.ravel()[start + k] << np.uint64(k * LAYOUTS[code][1])
+        words[own] = packed
     return words, values[block, place][codes == 0], np.bincount(block, minlength=n)
 
 
