@@ -11,8 +11,14 @@ Commands:
     end-to-end      --registry PATH --data PATH --lake PATH
     ingest-day      --data PATH --lake PATH --day YYYY-MM-DD
     reprocess-day   --data PATH --lake PATH --day YYYY-MM-DD
+    refresh-day     --data PATH --lake PATH --day YYYY-MM-DD   (ingest-day, then both reports)
+    compact         --lake PATH --day YYYY-MM-DD               (the latest arrival date)
+    erase-customer  --lake PATH --customer NAME
+    clean-up        --lake PATH [--keep 2]
     stream          --data PATH --lake PATH --checkpoint PATH [--publish] [--trigger "1 minute"]
 
+The last two print the paths that are left to remove, one a line.
+
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings (including ``spark.checkpoint.dir``) are those given to spark-submit.
 """
@@ -26,7 +32,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.plans import incremental, jobs
+from sensorlake.plans import incremental, jobs, upkeep
 from sensorlake.settings import LakeSettings
 from sensorlake.sources.landing import read_landing_readings
 
@@ -38,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, *need: str) -> argparse.ArgumentParser:
         c = sub.add_parser(name)
         c.add_argument("--lake", required=True, help="folder holding the lake tables")
-        c.add_argument("--format", default="parquet", help="table format")
+        c.add_argument("--format", default="parquet", help="format of table files: parquet or orc")
         c.add_argument("--zone", default="UTC", help="time zone of event dates and months")
         c.add_argument("--max-lateness-days", type=int, default=1)
         for opt in need:
@@ -51,6 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     command("end-to-end", "registry", "data")
     command("ingest-day", "data", "day")
     command("reprocess-day", "data", "day")
+    command("refresh-day", "data", "day")
+    command("compact", "day")
+    command("erase-customer", "customer")
+    command("clean-up").add_argument("--keep", type=int, default=2, help="versions that stay of each table")
     stream = command("stream", "data", "checkpoint")
     stream.add_argument("--publish", action="store_true", help="keep both reports current")
     stream.add_argument("--trigger", default=None, help="processing-time trigger; default: process what is there")
@@ -68,11 +78,19 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         jobs.publish_sensor_averages(spark, settings)
     elif args.command == "end-to-end":
         jobs.telemetry_end_to_end(spark, args.registry, args.data, settings)
-    elif args.command in ("ingest-day", "reprocess-day"):
+    elif args.command == "compact":
+        upkeep.compact_closed_dates(spark, dt.date.fromisoformat(args.day), settings)
+    elif args.command == "erase-customer":
+        print(*upkeep.erase_customer(spark, args.customer, settings), sep="\n")
+    elif args.command == "clean-up":
+        print(*upkeep.clean_up_tables(spark, settings, args.keep), sep="\n")
+    elif args.command in ("ingest-day", "reprocess-day", "refresh-day"):
         day = dt.date.fromisoformat(args.day)
         rows = read_landing_readings(spark, args.data).filter(F.col("received") == F.lit(day))
         if args.command == "ingest-day":
             incremental.ingest_arrival_day(spark, rows, day, settings)
+        elif args.command == "refresh-day":
+            incremental.refresh_arrival_days(spark, rows, [day], settings)
         else:
             incremental.reprocess_arrival_day(spark, rows, day, settings)
     elif args.command == "stream":

@@ -44,11 +44,7 @@ def landing_schema_drift(lines: DataFrame) -> DataFrame:
     that is not text (JSON null is fine everywhere).  Repeated lines count each
     time.
     """
-    objects = lines.select(
-        "received",
-        json_fields("line").alias("_fields"),
-        F.rtrim("line").endswith("}").alias("_closed"),
-    ).filter(F.col("_fields").isNotNull() & F.col("_closed"))
+    objects = lines.filter(is_json_object("line")).select("received", json_fields("line").alias("_fields"))
     fields = objects.select("received", F.explode("_fields").alias("field", "_value"))
     kinds = fields.select("received", "field", field_kind(F.col("field"), F.col("_value")).alias("kind"))
     return (

@@ -12,6 +12,9 @@ text.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
@@ -50,9 +53,13 @@ def read_registry_csv(spark: SparkSession, path: str, cache: bool = False, all_c
     Empty unquoted fields read as NULL and quoted empty fields as ''; commas
     and quotes inside quoted values survive.  With ``cache`` the rows are kept
     (memory, spilling to disk) for reuse by several jobs of one session; the
-    rows themselves are unchanged.
+    rows themselves are unchanged.  Each file of a folder goes by its own header.
     """
     found = spark.read.options(**REGISTRY_CSV_OPTIONS).csv(path)
+    files = found.inputFiles()
+    if len(files) > 1:
+        apart = [spark.read.options(**REGISTRY_CSV_OPTIONS).csv(unquote(f)) for f in sorted(files)]
+        found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), apart)
     known = [F.col(f"`{n}`") if n in found.columns else F.lit(None).cast("string").alias(n) for n in REGISTRY_SCHEMA.names]
     further = [F.col(f"`{n}`") for n in found.columns if n not in REGISTRY_SCHEMA.names] if all_columns else []
     df = found.select(*known, *further)

@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from sensorlake.functions.json_lines import is_json_object, reading_from_json
+from sensorlake.operators.landing import landing_schema_drift
 from sensorlake.plans import incremental, jobs
 from sensorlake.settings import LakeSettings
 from sensorlake.sources.landing import read_landing_readings, read_registry_csv
@@ -32,6 +33,18 @@ def test_registry_columns_go_by_name(spark, workdir):
     assert read_registry_csv(spark, str(path), all_columns=True).first().floor == "3"
 
 
+def test_each_registry_file_goes_by_its_own_header(spark, workdir):
+    Path(workdir, "one.csv").write_text("code,type,area,customer\na,t,north,p\n")
+    Path(workdir, "two files.csv").write_text("area,code,floor\nsouth,b,3\n")
+    found = {tuple(r) for r in read_registry_csv(spark, workdir, all_columns=True).collect()}
+    assert found == {("a", "t", "north", "p", None), ("b", None, "south", None, "3")}
+
+
+def test_drift_leaves_out_what_the_quarantine_calls_malformed(spark):
+    lines = [(dt.date(2024, 3, 1), x) for x in ('{"note":1}{"x":2}', '{"bad":1} x}', '{"fine":1}')]
+    assert [r.field for r in landing_schema_drift(spark.createDataFrame(lines, "received date, line string")).collect()] == ["fine"]
+
+
 def line(device: str, instant: str) -> str:
     return f'{{"device":"{device}","timestamp":"{instant}","CO2_level":1,"humidity":1,"temperature":1}}\n'
 
