@@ -1,12 +1,12 @@
 """Short codes for vectors: each part of a vector becomes the number of its nearest codebook entry.
 
 Codebooks are learned by ball k-means. Entries hold balls: the parts assigned to them so
-far, with the farthest one's distance as radius. After entries have moved, a ball whose
-entry lies more than a radius and a half gap from another cannot lose parts to it, so only
-neighbours count. A part nearer to its entry than half the gap to the closest neighbour is
-in the stable core and keeps it. Any other part is compared with the neighbours whose half
-gap is not above its own distance, the rings around its entry. These are triangle
-inequalities, so results equal those of a full search.
+far, with the farthest one's distance as radius. After entries have moved, only entries
+within two radii are neighbours that a ball can lose parts to. Its parts are taken from the
+core outwards, in rings. As long as a ring lies within half the gap to the closest neighbour,
+it is in the stable core and its parts stay. Any other ring is compared with the neighbours
+whose half gap it reaches. These are triangle inequalities, so results equal those of a full
+search.
 
 Vectors are rounded down to a grid of integers. All distances and sums are therefore exact,
 and results do not depend on how rows are dealt to tasks. Each round writes the vectors
@@ -29,15 +29,15 @@ PARTS, ENTRIES, ROUNDS = 4, 256, 4
 STEPS = 1024
 #: Components from here on are no use: squares of their grid steps would outgrow 64 bits.
 LIMIT = 1 << 17
-#: Parts that are compared with codebook entries at a time.
-SLICE = 1 << 10
+#: Parts of a ring, which are compared with the same entries.
+SLICE = 1 << 6
 
 
 class Codebook:
     """Entries of one part position, with what is needed to leave most of them out."""
 
     def __init__(self, entries: np.ndarray):
-        self.entries = entries
+        self.entries, self.squares = entries, (entries**2).sum(1)
         gaps = np.stack([((entries - e) ** 2).sum(1) for e in entries])
         #: Squares of half the gaps between entries, rounded up: exact against squared distances, which are integers.
         self.halves = -(-gaps // 4)
@@ -46,20 +46,18 @@ class Codebook:
         """Nearest entry and squared distance of each part, given the entry it had; ties go to the lower number."""
         nearest = balls.copy()
         distance = ((parts - self.entries[balls]) ** 2).sum(1)
-        radius = np.zeros(len(self.entries), "i8")
-        np.maximum.at(radius, balls, distance)
-        outside = np.iinfo("i8").max
-        rings = np.where(self.halves <= radius[:, None], self.halves, outside)  # of neighbours alone
-        np.fill_diagonal(rings, outside)
-        moving = np.flatnonzero(distance >= rings.min(1)[balls])
-        np.fill_diagonal(rings, 0)
-        for rows in np.split(moving, range(SLICE, len(moving), SLICE)):
-            row, entry = np.nonzero(rings[balls[rows]] <= distance[rows, None])
-            if len(row):
-                found = ((parts[rows[row]] - self.entries[entry]) ** 2).sum(1)
-                order = np.lexsort((entry, found, row))
-                first = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
-                nearest[rows], distance[rows] = entry[first], found[first]
+        order = np.lexsort((distance, balls))  # ball by ball, from the core outwards
+        for ball in np.split(order, np.flatnonzero(np.diff(balls[order])) + 1):
+            for rows in np.split(ball, range(SLICE, len(ball), SLICE)):
+                if not len(rows):
+                    continue
+                # The ball's own entry has a half gap of 0, so it is always among these.
+                near = np.flatnonzero(self.halves[balls[rows[0]]] <= distance[rows[-1]])
+                if len(near) > 1:
+                    found = self.squares[near] - 2 * parts[rows] @ self.entries[near].T
+                    best = found.argmin(1)
+                    nearest[rows] = near[best]
+                    distance[rows] = found[np.arange(len(rows)), best] + (parts[rows] ** 2).sum(1)
         return nearest, distance
 
 
