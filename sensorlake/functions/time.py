@@ -42,25 +42,33 @@ def parse_instant(text: Column | str, zone: str = "UTC") -> Column:
     offset; text without one is wall-clock time in ``zone``.  Impossible dates
     and anything outside the accepted spellings, or past the year 9999 in UTC, give NULL, never an error.
 
-    Valid text is rewritten as 'yyyy-MM-dd HH:mm:ss[.f]<zone>' - seconds added
+    Valid text is rewritten as '<date> HH:mm:ss[.f]<zone>' - seconds added
     to a time given to the minute, midnight to a bare date, ``zone`` to text
     without one - and cast once, so the result never depends on the session
     time zone.  One regular expression validates; the rest is plain string work.
+    Only texts of the year 9999 can pass its end, so no others are checked for it.
     """
     s = F.trim(_col(text))
-    spaced = F.translate(s, "T", " ")
     n = F.length(s)
     minute_only = (n >= 16) & (F.substring(s, 17, 1) != F.lit(":"))
     with_time = (
-        F.when(n == 10, F.concat(spaced, F.lit(" 00:00:00")))
-        .when(minute_only, F.concat(F.substring(spaced, 1, 16), F.lit(":00"), F.substring(spaced, 17, 16)))
-        .otherwise(spaced)
+        F.when(n == 10, F.concat(s, F.lit(" 00:00:00")))
+        .when(minute_only, F.concat(F.substring(s, 1, 16), F.lit(":00"), F.substring(s, 17, 16)))
+        .otherwise(s)
     )
     has_zone = (n > 10) & (s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-"))
     suffix = F.lit("Z") if _is_utc(zone) else F.lit(" " + zone)
     canonical = F.when(has_zone, with_time).otherwise(F.concat(with_time, suffix))
-    instant = canonical.try_cast("timestamp")
-    return F.when(s.rlike(ISO_INSTANT_PATTERN) & (F.unix_micros(instant) < END_OF_YEAR_9999), instant)
+    instant = F.when(s.rlike(ISO_INSTANT_PATTERN), canonical).try_cast("timestamp")
+    return F.when(~(s.startswith("9999") & (F.unix_micros(instant) >= END_OF_YEAR_9999)), instant)
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, for a ``select``, computed once a row however often later steps use it.
+
+    Without this, filters and columns that refer to a parsed time each parse it again.
+    """
+    return F.explode(F.array(value))
 
 
 def local_timestamp(instant: Column | str, zone: str = "UTC") -> Column:

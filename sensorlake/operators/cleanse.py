@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.functions.time import as_date, lag_days, local_date, month_label, parse_instant
+from sensorlake.functions.time import as_date, computed_once, lag_days, local_date, month_label, parse_instant
 from sensorlake.schemas import MEASURES, READING_COLUMNS
 
 KEY = ("device", "timestamp")
@@ -39,7 +39,9 @@ def with_date_received(readings: DataFrame) -> DataFrame:
 
 def parse_reading_time(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     """Replace ``timestamp`` text by the instant it spells, same name and position."""
-    return with_date_received(readings).withColumn("timestamp", parse_instant("timestamp", zone))
+    r = with_date_received(readings)
+    instant = computed_once(parse_instant("timestamp", zone)).alias("timestamp")
+    return r.select(*[instant if c == "timestamp" else F.col(f"`{c}`") for c in r.columns])
 
 
 def on_time(received: Column | str, instant: Column | str, max_lateness_days: int = 1,
@@ -116,8 +118,7 @@ def cleanse_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str
 def classify_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
     """Raw readings plus their parsed instant and a status: unreadable_time, late or on_time."""
     r = with_date_received(readings)
-    instant = parse_instant("timestamp", zone)
-    r = r.withColumn(INSTANT, instant)
+    r = r.select("*", computed_once(parse_instant("timestamp", zone)).alias(INSTANT))
     status = (
         F.when(F.col(INSTANT).isNull(), F.lit("unreadable_time"))
         .when(on_time("received", INSTANT, max_lateness_days, zone), F.lit("on_time"))

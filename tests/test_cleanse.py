@@ -159,3 +159,11 @@ def test_lateness_histogram_counts_signed_lags(spark):
     out = {r.lag_days: r.readings for r in cleanse.lateness_histogram(readings(spark, EDGE)).collect()}
     assert out[-40] == 1 and out[2] == 1 and out[1] == 2
     assert None not in out
+
+
+def test_a_time_is_parsed_once_for_each_reading(spark):
+    df = readings(spark, [(410, "roof", 40, 21, "2023-11-30T06:00:00Z", "2023-12-02")])
+    for cleansed in (cleanse.copies_per_key(cleanse.classify_readings(df)), cleanse.cleanse_readings(df)):
+        plan = cleansed._jdf.queryExecution().optimizedPlan().toString()
+        lines = [line for line in plan.splitlines() if "RLIKE" in line]
+        assert len(lines) == 1 and "Generate explode" in lines[0] and lines[0].count("RLIKE") <= 2
