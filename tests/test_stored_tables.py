@@ -207,3 +207,15 @@ def test_episodes_equal_a_walk_through_each_device(spark, piece):
                 expected.append((device, run[0], run[-1], len(run), max(known[x] for x in run)))
                 run = []
     assert expected and rows_of(co2_episodes(raw, piece_seconds=piece)) == Counter(expected)
+
+
+def test_dates_merged_one_after_another(spark, settings):
+    raw, days = spark.createDataFrame(made_readings(), RAW), [dt.date(2024, 3, d) for d in range(1, 7)]
+    path = settings.path(settings.cleansed_table)
+    incremental.ingest_arrival_days(spark, raw, days[2:], settings, archive=False)
+    assert lake.latest_version(spark, path).number == 4
+    incremental.ingest_arrival_days(spark, raw, days[:2], settings, archive=False)
+    assert rows_of(jobs.read_cleansed(spark, settings)) == rows_of(cleanse_readings(raw))
+    before = lake.latest_version(spark, path)
+    incremental.ingest_arrival_days(spark, raw, days, settings, archive=False)
+    assert lake.latest_version(spark, path) == before
