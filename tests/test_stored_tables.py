@@ -219,3 +219,13 @@ def test_dates_merged_one_after_another(spark, settings):
     before = lake.latest_version(spark, path)
     incremental.ingest_arrival_days(spark, raw, days, settings, archive=False)
     assert lake.latest_version(spark, path) == before
+
+
+def test_reports_are_published_after_each_date(spark, settings):
+    raw, days = spark.createDataFrame(made_readings(), RAW), [dt.date(2024, 3, d) for d in range(1, 7)]
+    jobs.write_registry(spark.createDataFrame(DEVICES, REGISTRY), settings)
+    refreshed = rows_of(incremental.refresh_arrival_days(spark, raw, days, settings))
+    for table in (settings.area_report_table, settings.month_report_table):
+        assert lake.latest_version(spark, settings.path(table)).number == len(days)
+    reports.rebuild_sums(spark, settings)
+    assert rows_of(reports.publish_from_sums(spark, settings)) == refreshed
