@@ -157,8 +157,12 @@ def load_device_registry(spark: SparkSession, registry_csv_path: str, settings:
 
 
 def archive_landing_readings(spark: SparkSession, data_path: str, settings: LakeSettings) -> DataFrame:
-    """Archive every landing reading raw - late, repeated and malformed ones included."""
-    write_raw_archive(read_landing_readings(spark, data_path), settings)
+    """Archive every landing reading raw - late, repeated and malformed ones included.
+
+    Each arrival date's rows are gathered first, so the archive gets a few large files a
+    date, however many small files have landed.
+    """
+    write_raw_archive(read_landing_readings(spark, data_path).hint("rebalance", ARRIVAL), settings)
     return read_raw_archive(spark, settings)
 
 

@@ -141,6 +141,15 @@ def test_raw_archive_refuses_a_new_column(spark, zone):
     assert Counter(jobs.read_raw_archive(spark, settings).collect()) == before
 
 
+def test_many_small_landing_files_become_few_archive_files(spark, workdir):
+    for n in range(120):
+        write_day(workdir, f"2024-03-0{5 + n % 2}", f"{n}.json", DAY1[:1])
+    settings = LakeSettings(lake_path=os.path.join(workdir, "lake"))
+    archive = jobs.archive_landing_readings(spark, workdir, settings)
+    assert archive.count() == 120
+    assert len(archive.inputFiles()) == 2
+
+
 def test_ingest_equals_cleansing_and_reruns_change_nothing(spark, zone):
     settings = zone["settings"]
     first = Counter(jobs.ingest_readings(spark, zone["data"], settings).collect())
