@@ -58,7 +58,8 @@ def parse_instant(text: Column | str, zone: str = "UTC") -> Column:
     )
     has_zone = (n > 10) & (s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-"))
     suffix = F.lit("Z") if _is_utc(zone) else F.lit(" " + zone)
-    canonical = F.when(has_zone, with_time).otherwise(F.concat(with_time, suffix))
+    # From 20 characters on, valid text that ends in 'Z' has seconds: it is canonical as it stands.
+    canonical = F.when((n >= 20) & s.endswith("Z"), s).when(has_zone, with_time).otherwise(F.concat(with_time, suffix))
     instant = F.when(s.rlike(ISO_INSTANT_PATTERN), canonical).try_cast("timestamp")
     return F.when(~(s.startswith("9999") & (F.unix_micros(instant) >= END_OF_YEAR_9999)), instant)
 
