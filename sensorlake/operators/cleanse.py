@@ -17,7 +17,7 @@ reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,9 +143,39 @@ def _copy_columns(classified: DataFrame) -> list[Column]:
     return [F.col(c) for c in cols] + [F.col("timestamp").alias("_text")]
 
 
-def kept_copies(keys: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
-    """The cleansed readings of :func:`copies_per_key`."""
-    return keys.select(*[F.col(c) if c in KEY else F.col("_best")[c].alias(c) for c in columns])
+def judged_copies(classified: DataFrame) -> DataFrame:
+    """Every distinct reading, with the number of its copies and whether one of them is kept.
+
+    Takes the result of :func:`classify_readings`.  ``_copies`` counts the equal rows and
+    ``_kept`` is 1 for the reading that :func:`cleanse_readings` keeps for its key, else 0.
+    Equal rows are counted before the shuffle, so a reading sent millions of times reaches
+    its key as one row; readings that are not on time have no key and are spread.
+    Instants come before devices, as they differ sooner in a sort.
+    """
+    out = [c for c in classified.columns if c not in (INSTANT, "_status")]
+    counted = classified.groupBy(INSTANT, "_status", *out).agg(F.count(F.lit(1)).alias("_copies"))
+    timely = F.col("_status") == "on_time"
+    best_first = Window.partitionBy(INSTANT, "device", F.when(~timely, F.xxhash64(*out))).orderBy(*_survivor_order(out), "timestamp")
+    return counted.withColumn("_kept", (timely & (F.row_number().over(best_first) == 1)).cast("int"))
+
+
+def kept_copies(judged: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+    """The cleansed readings of :func:`judged_copies`."""
+    return judged.filter("_kept = 1").select(*[F.col(INSTANT).alias(c) if c == "timestamp" else F.col(c) for c in columns])
+
+
+def rejected_copies(judged: DataFrame) -> DataFrame:
+    """The readings of :func:`judged_copies` that are not kept, each as often as it was sent, with their reason."""
+    return _repeated(judged.selectExpr("*", "_copies - _kept AS _spare", "if(_status = 'on_time', 'duplicate', _status) AS reason"),
+                     [c for c in judged.columns if c not in (INSTANT, "_status", "_copies", "_kept")])
+
+
+def _repeated(counted: DataFrame, out: list[str]) -> DataFrame:
+    """Each reading and its reason as often as ``_spare`` says; many copies are spread over tasks."""
+    parts = counted.filter("_spare > 0").selectExpr("*", f"explode(sequence(0L, (_spare - 1) div {COPIES_AT_ONCE})) AS _part")
+    copies = parts.repartition("device", "timestamp", "_part").selectExpr(
+        "*", f"explode(sequence(1, least({COPIES_AT_ONCE}, _spare - _part * {COPIES_AT_ONCE}))) AS _copy")
+    return copies.select(*out, "reason")
 
 
 def rejected_given(classified: DataFrame, spare: DataFrame) -> DataFrame:
@@ -163,12 +193,9 @@ def rejected_given(classified: DataFrame, spare: DataFrame) -> DataFrame:
     counted = (
         classified.filter("_status = 'on_time'").join(keys, F.expr(f"device <=> _device AND {INSTANT} = _timestamp"))
         .groupBy(*out, one_kept.cast("int").alias("_one_kept")).agg(F.count(F.lit(1)).alias("_sent"))
-        .selectExpr("*", "_sent - _one_kept AS _copies").filter("_copies > 0")
+        .selectExpr("*", "_sent - _one_kept AS _spare", "'duplicate' AS reason")
     )
-    parts = counted.selectExpr("*", f"explode(sequence(0L, (_copies - 1) div {COPIES_AT_ONCE})) AS _part")
-    copies = parts.repartition("device", "timestamp", "_part").selectExpr(
-        "*", f"explode(sequence(1, least({COPIES_AT_ONCE}, _copies - _part * {COPIES_AT_ONCE}))) AS _copy")
-    return dropped.unionByName(copies.select(*out, F.lit("duplicate").alias("reason")))
+    return dropped.unionByName(_repeated(counted, out))
 
 
 def rejected_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:
@@ -177,11 +204,8 @@ def rejected_readings(readings: DataFrame, max_lateness_days: int = 1, zone: str
     reason is 'unreadable_time', 'late', or 'duplicate' for on-time copies
     beyond the one kept for their key.  Each input row is either kept by
     :func:`cleanse_readings` or returned here, exactly once.
-
-    Readings are joined only to keys that have more than one copy.
     """
-    classified = classify_readings(readings, max_lateness_days, zone)
-    return rejected_given(classified, copies_per_key(classified).filter(F.col("_copies") > 1))
+    return rejected_copies(judged_copies(classify_readings(readings, max_lateness_days, zone)))
 
 
 def conflicting_duplicates(readings: DataFrame, max_lateness_days: int = 1, zone: str = "UTC") -> DataFrame:

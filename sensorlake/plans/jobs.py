@@ -27,10 +27,10 @@ from sensorlake.operators.averages import both_reports, monthly_weighted, report
 from sensorlake.operators.cleanse import (
     classify_readings,
     cleanse_readings,
-    copies_per_key,
     event_date,
+    judged_copies,
     kept_copies,
-    rejected_given,
+    rejected_copies,
 )
 from sensorlake.operators.landing import malformed_lines
 from sensorlake.schemas import (
@@ -169,19 +169,19 @@ def archive_landing_readings(spark: SparkSession, data_path: str, settings: Lake
 def cleanse_archive(spark: SparkSession, settings: LakeSettings, quarantine: bool = True) -> DataFrame:
     """Rebuild the cleansed table (and the quarantine) from the raw archive alone.
 
-    With the quarantine, the dedup aggregate runs once: the kept copy and the number of
-    copies of each key are written under the checkpoint folder, then become the cleansed
-    table and tell which keys have copies to reject.
+    With the quarantine, readings are parsed and compared once: every distinct one is written
+    under the checkpoint folder with the number of its copies and whether one is kept. Both
+    the cleansed table and the quarantine are made from there.
     """
     archived = read_raw_archive(spark, settings)
     if not quarantine:
         write_cleansed(cleanse_readings(archived, settings.max_lateness_days, settings.zone), settings)
         return read_cleansed(spark, settings)
     classified = classify_readings(archived, settings.max_lateness_days, settings.zone)
-    keys, folder = materialize(copies_per_key(classified), settings.table_format)
+    judged, folder = materialize(judged_copies(classified), settings.table_format)
     try:
-        write_cleansed(kept_copies(keys), settings)
-        write_rejected(rejected_given(classified, keys.filter(F.col("_copies") > 1)), settings)
+        write_cleansed(kept_copies(judged), settings)
+        write_rejected(rejected_copies(judged), settings)
     finally:
         remove_made(spark, folder)
     return read_cleansed(spark, settings)

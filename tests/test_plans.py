@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from sensorlake.operators.cleanse import rejected_readings
 from sensorlake.plans import snapshot
 from tests.conftest import data_dir
 
@@ -37,6 +38,12 @@ def test_cleansing_shuffles_once_after_a_partial_aggregate(spark):
     assert "partial_min" in below
 
 
+def test_quarantine_joins_no_readings_to_their_keys(spark):
+    plan = plan_of(rejected_readings(snapshot.read_snapshot_table(spark, data_dir("sf0.001"), "sensor_readings")))
+    assert "Join" not in plan
+    assert "partial_count" in plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
 def test_reports_join_aggregates_not_readings(spark):
     plan = plan_of(snapshot.sensor_averages(spark, data_dir("sf0.001"))).splitlines()
     joins = [i for i, line in enumerate(plan) if "Join" in line]
