@@ -31,6 +31,8 @@ STEP = 24
 TOLERANCE = 1e-6
 #: Texts of a cluster that a task compares with as many others.
 TILE = 256
+#: Bits of a bitmap, as Spark builds them; the most bitmaps that are sent to all tasks, 4 KB each; and bits for each id.
+BITMAP, BITMAPS, BITS_PER_ID = 1 << 15, 1 << 14, 16
 #: Distinct shingles that are counted at a time.
 COLUMNS = 1 << 12
 MULTIPLIERS = np.random.default_rng(7).integers(0, 2**32, BANDS * ROWS, dtype="u4") | np.uint32(1)
@@ -115,6 +117,19 @@ def compare(texts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "near": ids[near], "links": links})[links > 0]
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose id is in `ids`, and one in sixteen of the others, without moving any row.
+
+    Tasks get bitmaps of hashed ids. Their size is bounded: beyond it more of the others stay.
+    """
+    bitmaps = min(BITMAPS, ids.count() * BITS_PER_ID // BITMAP + 1)
+    place = F.pmod(F.xxhash64("id"), F.lit(bitmaps * BITMAP))
+    part, bit = F.floor(place / BITMAP).alias("part"), (place % BITMAP).alias("bit")
+    known = ids.select(part, bit).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    is_set = F.expr("getbit(cast(conv(hex(substring(bits, cast(bit div 8 AS int) + 1, 1)), 16, 10) AS bigint), cast(bit % 8 AS int)) = 1")
+    return rows.select("*", part, bit).join(F.broadcast(known), "part").where(is_set).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, class_id, n_links and n_equal for each row of doc_id and text.
 
@@ -132,7 +147,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tiles = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = clusters.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     tiled = (
-        members.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+        members.join(likely_among(docs.select(F.col("doc_id").alias("id"), "text"), clusters), "id")
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("component", F.least("tile", "with").alias("i"), F.greatest("tile", "with").alias("j"), "tile", "id", "text")
     )

@@ -76,6 +76,15 @@ def test_large_clusters_are_compared_in_tiles(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 59)}
 
 
+def test_only_texts_that_may_be_in_clusters_are_joined_to_them(spark):
+    rows = spark.range(-5000, 5000)
+    ids = rows.where("id % 50 = 0")
+    left = {r.id for r in near_duplicates.likely_among(rows, ids).collect()}
+    assert left >= set(range(-5000, 5000, 50))
+    assert len(left) < 2000
+    assert near_duplicates.likely_among(rows, ids.where("false")).count() == 0
+
+
 def test_tokens_and_their_files(spark, docs, texts, nothing, workdir):
     encoder = WordEncoder(vocabulary_path(), kept_words=50)
     odd = ["Don't <|endoftext|>, İ Σς ﬁ 12ab.,; ́x", "a. B, <|ENDOFTEXT|> It's!!", *[t for t in texts if t]]
