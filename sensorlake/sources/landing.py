@@ -84,13 +84,19 @@ def read_landing_text(spark: SparkSession, data_path: str) -> DataFrame:
     received comes from the ``received=YYYY-MM-DD`` folder name through
     partition discovery.  Files are split across tasks like any text source.
     A landing zone without files gives no rows.
+
+    Spark is given the folders, which it lists with one call each; every path
+    that is given by itself costs calls of its own before reading starts.  Files
+    in folders below an arrival folder are not part of the landing zone.
     """
     if not _has_files(spark, _arrival_glob(data_path)):
         return spark.createDataFrame([], f"line STRING, {ARRIVAL_FOLDER} DATE")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return (
         spark.read.schema(f"value STRING, {ARRIVAL_FOLDER} DATE")
-        .option("basePath", data_path)
-        .text(_arrival_glob(data_path), lineSep="\n")
+        .options(basePath=data_path, pathGlobFilter="*.json")
+        .text(_arrival_glob(data_path).rpartition("/")[0], lineSep="\n")
+        .filter(folder.startswith(f"{ARRIVAL_FOLDER}="))
         .withColumnRenamed("value", "line")
     )
 

@@ -72,6 +72,16 @@ def test_stream_takes_old_files_and_survives_a_batch_without_on_time_rows(spark,
     assert read_landing_readings(spark, str(landing)).count() == 3
 
 
+def test_landing_files_are_listed_by_folder(spark, workdir):
+    landing = Path(workdir, "data")
+    for name in ("received=2024-01-05/a.json", "received=2024-01-05/b c.json", "received=2024-01-06/a.json", "received=2024-01-06/kept apart/a.json", "received=2024-01-06/a.txt", "other/a.json"):
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text(line(name, "2024-01-05T00:00:00Z"))
+    found = read_landing_readings(spark, str(landing))
+    assert sorted((r.device, r.received.day) for r in found.collect()) == [("received=2024-01-05/a.json", 5), ("received=2024-01-05/b c.json", 5), ("received=2024-01-06/a.json", 6)]
+    assert "InMemoryFileIndex(2 paths)" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reprocessing_empties_what_a_redelivery_no_longer_holds(spark, workdir):
     settings, day = LakeSettings(lake_path=f"{workdir}/lake"), dt.date(2024, 1, 2)
 
