@@ -9,11 +9,12 @@ locates is removed. So a chance match of hashes never removes a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,23 @@ ANCHOR = 8
 #: Words that are sorted at a time, and about the words that a bucket gets.
 CHUNK_WORDS, BUCKET_WORDS = 1 << 19, 1 << 19
 CHARS_PER_WORD = 6
+#: Texts that a task turns into Python objects at a time; Spark hands over thousands.
+TEXTS_AT_ONCE = 256
 REPEATS = "doc_id long, at int, n int, source long, source_at int"
 
 
+def few_at_a_time(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], **columns: pa.DataType):
+    """A function for `mapInArrow` that gives `work` a few texts at a time, and passes on the given columns."""
+    schema = pa.schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(i, TEXTS_AT_ONCE).to_pandas() for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for found in work(parts):
+            yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
+
+    return run
+
+
 def runs(doc: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> pd.DataFrame:
     """Repeated windows, by document and place, as runs that repeat one place after another."""
     order = np.lexsort((at, doc))
@@ -75,9 +90,8 @@ def deal_windows(buckets: int):
             for a, b in zip(cuts, ends)], columns=["bucket", "hashes", "n"]).assign(doc_id=0, at=0, source=0, source_at=0)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, columns = PhraseHasher(), ["bucket", "hashes", "doc_id", "at", "n", "source", "source_at"]
+        hasher, held, size = PhraseHasher(), [], 0
         for batch in batches:
-            held, size = [], 0
             for doc_id, text in zip(batch.doc_id, batch.text):
                 words = words_of(text)
                 if len(words) < WINDOW:
@@ -86,10 +100,10 @@ def deal_windows(buckets: int):
                 held.append((doc_id, hasher.phrases(words, WINDOW), (anchors >> np.uint64(20)) % np.uint64(buckets)))
                 size += len(words)
                 if size >= CHUNK_WORDS:
-                    yield from (x[columns] for x in chunk(held))
+                    yield from chunk(held)
                     held, size = [], 0
-            if held:
-                yield from (x[columns] for x in chunk(held))
+        if held:
+            yield from chunk(held)
 
     return deal
 
@@ -171,13 +185,16 @@ def without_repeats(docs: DataFrame, keep_spacing: bool = False) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, chars // (CHARS_PER_WORD * BUCKET_WORDS))
-    dealt = texts.mapInPandas(deal_windows(buckets), f"bucket int, hashes binary, {REPEATS}")
+    place = {"doc_id": pa.int64(), "at": pa.int32(), "n": pa.int32(), "source": pa.int64(), "source_at": pa.int32()}
+    dealt = texts.mapInArrow(few_at_a_time(deal_windows(buckets), bucket=pa.int32(), hashes=pa.binary(), **place), f"bucket int, hashes binary, {REPEATS}")
     repeats = dealt.groupBy("bucket").applyInPandas(repeats_in_bucket, REPEATS)
     places = repeats.groupBy(F.col("source").alias("doc_id"), F.col("doc_id").alias("for"), (F.col("at") - F.col("source_at")).alias("shift")).agg(F.collect_list(F.struct("source_at", "n")).alias("runs"))
     # Both joins take the texts by doc_id, so that Spark shuffles them once.
-    found = texts.join(places, "doc_id").select(F.col("for").alias("doc_id"), F.col("doc_id").alias("source"), "text", "runs").mapInPandas(passages, "doc_id long, source long, source_at int, passage string")
+    found = texts.join(places, "doc_id").select(F.col("for").alias("doc_id"), F.col("doc_id").alias("source"), "text", "runs").mapInArrow(
+        few_at_a_time(passages, doc_id=pa.int64(), source=pa.int64(), source_at=pa.int32(), passage=pa.string()), "doc_id long, source long, source_at int, passage string")
     of_each = found.groupBy("doc_id").agg(F.collect_list(F.struct("source", "source_at", "passage")).alias("passages"))
-    return texts.join(of_each, "doc_id", "left").select("doc_id", "text", "passages").mapInPandas(remove(keep_spacing), "doc_id long, n_words long, n_removed long, kept string")
+    return texts.join(of_each, "doc_id", "left").select("doc_id", "text", "passages").mapInArrow(
+        few_at_a_time(remove(keep_spacing), doc_id=pa.int64(), n_words=pa.int64(), n_removed=pa.int64(), kept=pa.string()), "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

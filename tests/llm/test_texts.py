@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,21 @@ def test_repeated_passages(docs, texts, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_texts_of_a_batch_are_cleaned_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": ["made up"] * 1000, "passages": [None] * 1000})
+    sizes = []
+
+    def clean(parts):
+        for part in parts:
+            sizes.append(len(part))
+            yield from repeated_passages.remove(True)(iter([part]))
+
+    columns = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()}
+    found = repeated_passages.few_at_a_time(clean, **columns)(iter([batch]))
+    assert next(found).num_rows == sizes[0] == repeated_passages.TEXTS_AT_ONCE and len(sizes) == 1
+    assert sum(part.num_rows for part in found) == 1000 - sizes[0]
+
+
 def test_near_duplicates(docs, texts, nothing):
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").lower().encode().split()) else set() for t in texts]
     alike = lambda a, b: bool(a) and len(a & b) >= 0.8 * len(a | b)
